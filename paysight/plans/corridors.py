@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paysight.functions.exact import round_div, round_money, scaled
 from paysight.functions.ranking import SortKey, with_rank
-from paysight.operators.corridors import CROSS_BORDER, corridor_totals, payment_routes
+from paysight.operators.corridors import corridor_totals, payment_routes
 from paysight.rules import CorridorRules
 from paysight.sources.tables import Tables, open_tables
 
@@ -61,5 +61,3 @@ def run_payment_routes(spark: SparkSession, path: str) -> DataFrame:
 def run_corridor_monthly_volume(spark: SparkSession, path: str) -> DataFrame:
     return corridor_monthly_volume(open_tables(spark, path))
 
-
-__all__ = ["CROSS_BORDER", "payment_corridors", "corridor_monthly_volume", "corridor_report"]

@@ -13,6 +13,9 @@ from decimal import Decimal
 
 COMPLETED = "Completed"
 
+# Reporting date of the payment snapshot the scheduled reports run on.
+SNAPSHOT_DATE = dt.date(2024, 6, 30)
+
 
 @dataclass(frozen=True)
 class VelocityRules:

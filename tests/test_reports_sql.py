@@ -1,10 +1,10 @@
-"""Corridor and engagement reports against their reference SQL."""
+"""Reports against their reference SQL, over the same tables at sf0.01."""
 
 from __future__ import annotations
 
 import pytest
 
-from paysight.plans import corridors, engagement, reference_sql
+from paysight.plans import corridors, engagement, lending, reference_sql, value
 from tests.sqlcheck import assert_same_rows
 
 CASES = [
@@ -15,6 +15,16 @@ CASES = [
     (engagement, "monthly_activity"),
     (engagement, "engagement_metrics"),
     (engagement, "engagement_metrics_calendar_lag"),
+    (value, "customer_lifetime_value"),
+    (value, "customer_lifetime_value_total_tenure"),
+    (value, "fee_revenue"),
+    (value, "loan_interest_revenue"),
+    (value, "subscription_revenue"),
+    (lending, "loan_default_risk"),
+    (lending, "loan_default_risk_bounded_lookback"),
+    (lending, "loan_affordability"),
+    (lending, "applicant_activity"),
+    (lending, "loan_portfolio_summary"),
 ]
 
 
