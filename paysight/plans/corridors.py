@@ -19,7 +19,8 @@ def routes(t: Tables, rules: CorridorRules = CorridorRules()) -> DataFrame:
 def corridor_report(totals: DataFrame, rules: CorridorRules = CorridorRules()) -> DataFrame:
     """Format corridor totals: rounded money, FX rate and rank by volume (NULLs first)."""
     volume = F.col("volume")
-    rate = round_div(scaled(F.col("fx_sum"), 4) * F.lit(100), scaled(volume, 4), 2)
+    rate = round_div(scaled(F.col("fx_sum"), 4) * F.lit(100), scaled(volume, 4), 2,
+                     null_on_zero=rules.on_zero == "null")
     report = totals.select(
         F.concat(F.col("sender_country"), F.lit(rules.arrow), F.col("receiver_country")).alias("corridor"),
         F.col("transaction_count").cast("bigint").alias("transaction_count"),

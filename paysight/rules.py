@@ -85,6 +85,9 @@ class EngagementRules:
 class CorridorRules:
     fx_rate: Decimal = Decimal("0.03")
     arrow: str = " → "
+    # "fail": a corridor with zero volume fails the job (its FX rate divides
+    # by the volume); "null": its rate is NULL instead.
+    on_zero: str = "fail"
 
 
 @dataclass(frozen=True)
