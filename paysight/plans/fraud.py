@@ -38,20 +38,30 @@ def velocity_risk(t: Tables, rules: VelocityRules = VelocityRules()) -> DataFram
     half away from zero to cents. Sorted by score, then time, both
     descending with NULLs first.
     """
-    scored = scored_payments(t, rules).filter(F.col("risk_score") > 0)
+    pays = owned_payments(t.transactions, t.wallets, t.users, "amount", "transaction_date")
+    return velocity_report(pays, t.users, rules).orderBy(
+        F.col("risk_score").desc_nulls_first(), F.col("transaction_date").desc_nulls_first())
+
+
+def velocity_report(payments: DataFrame, users: DataFrame, rules: VelocityRules = VelocityRules(),
+                    keep: tuple = ()) -> DataFrame:
+    """The velocity report rows for ``payments`` (owned completed payments with ``user_id``), unsorted.
+
+    ``keep`` names extra payment columns passed through to the rows.
+    """
+    feats = velocity_features(payments, rules.window_micros, carry=("user_id", *keep))
+    scored = velocity_scores(feats, rules).filter(F.col("risk_score") > 0)
     if rules.baseline == "prior":
         s, c = F.col("prior_amount_sum"), F.col("prior_amount_count")
     else:
         s, c = F.col("wallet_amount_sum"), F.col("wallet_amount_count")
     mean = round_div(scaled(s, 2), c * F.lit(100), 2, null_on_zero=True)
-    names = t.users.select("user_id", "username")
-    out = scored.join(names, "user_id", "inner").select(
+    names = users.select("user_id", "username")
+    return scored.join(names, "user_id", "inner").select(
         "transaction_id", "username", "amount", "transaction_date", "transactions_last_hour",
         F.col("amount_last_hour").cast("decimal(38,2)").alias("amount_last_hour"),
         mean.alias("user_avg_transaction"),
-        "risk_score", "risk_category")
-    return out.orderBy(F.col("risk_score").desc_nulls_first(),
-                       F.col("transaction_date").desc_nulls_first())
+        "risk_score", "risk_category", *keep)
 
 
 def velocity_risk_prior_baseline(t: Tables, rules: VelocityRules = VelocityRules()) -> DataFrame:
@@ -67,15 +77,27 @@ def impossible_travel(t: Tables, rules: TravelRules = TravelRules()) -> DataFram
     """
     pays = owned_payments(t.transactions, t.wallets, t.users,
                           "amount", "transaction_date", "country_code")
-    hops = travel_labels(location_hops(pays, rules, carry=("amount",)), rules)
+    report = travel_report(pays, t.users, rules, keep_gap=True)
+    return report.orderBy(F.col("gap_microseconds").asc_nulls_last()).drop("gap_microseconds")
+
+
+def travel_report(payments: DataFrame, users: DataFrame, rules: TravelRules = TravelRules(),
+                  keep_gap: bool = False, keep: tuple = ()) -> DataFrame:
+    """Impossible-travel rows for ``payments`` (owned completed payments with ``user_id``), unsorted.
+
+    ``keep`` names extra payment columns passed through to the rows.
+    """
+    hops = travel_labels(location_hops(payments, rules, carry=("amount", *keep)), rules)
     flagged = hops.filter(F.col("anomaly_type") != "Normal")
-    names = t.users.select("user_id", "username")
-    out = flagged.join(names, "user_id", "inner")
+    names = users.select("user_id", "username")
     hours = round_div(F.col("gap_microseconds"), F.lit(3_600_000_000), 2)
-    return out.orderBy(F.col("gap_microseconds").asc_nulls_last()).select(
-        "transaction_id", "username", "transaction_date", "previous_country",
-        F.col("country_code").alias("current_country"),
-        hours.alias("hours_between_transactions"), "amount", "anomaly_type")
+    cols = ["transaction_id", "username", "transaction_date", "previous_country",
+            F.col("country_code").alias("current_country"),
+            hours.alias("hours_between_transactions"), "amount", "anomaly_type"]
+    if keep_gap:
+        cols.append("gap_microseconds")
+    cols.extend(keep)
+    return flagged.join(names, "user_id", "inner").select(*cols)
 
 
 def payment_hops(t: Tables, rules: TravelRules = TravelRules()) -> DataFrame:
