@@ -1,6 +1,6 @@
 """Thresholds, rates and switches of the analyses.
 
-The defaults are the rules of the original reports. Each analysis takes its
+The defaults are the standard rules of the reports. Each analysis takes its
 rule set as an argument, so a team can tune a threshold or opt into a
 corrected behaviour without touching the plan.
 """
