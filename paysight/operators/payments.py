@@ -20,12 +20,16 @@ def one_per_transaction(tx: DataFrame) -> DataFrame:
     return tx.dropDuplicates(["transaction_id"])
 
 
-def completed(tx: DataFrame, *columns: str) -> DataFrame:
-    """Distinct payments whose status is exactly ``Completed`` (case and spaces matter)."""
+def completed(tx: DataFrame, *columns: str, unique: bool = True) -> DataFrame:
+    """Payments whose status is exactly ``Completed`` (case and spaces matter).
+
+    With ``unique=False`` replayed copies are kept, for a caller that merges
+    them inside a shuffle it performs anyway.
+    """
     rows = tx.filter(F.col("transaction_status") == F.lit(COMPLETED))
     if columns:
         rows = rows.select("transaction_id", *[c for c in columns if c != "transaction_id"])
-    return one_per_transaction(rows)
+    return one_per_transaction(rows) if unique else rows
 
 
 def wallet_owners(wallets: DataFrame, users: DataFrame, *user_columns: str) -> DataFrame:
@@ -51,13 +55,15 @@ def completed_payments(tx: DataFrame, wallets: DataFrame, users: DataFrame,
                       "username", "amount", "currency", "transaction_date", "country_code", *extra)
 
 
-def owned_payments(tx: DataFrame, wallets: DataFrame, users: DataFrame, *columns: str) -> DataFrame:
+def owned_payments(tx: DataFrame, wallets: DataFrame, users: DataFrame, *columns: str,
+                   unique: bool = True) -> DataFrame:
     """Narrow form of :func:`completed_payments`: only ``columns`` plus the owner's ``user_id``.
 
     Used by the windowed analyses, which shuffle these rows and should not
-    carry user names through the shuffle.
+    carry user names through the shuffle. ``unique=False`` keeps replayed
+    copies (see :func:`completed`).
     """
-    pays = completed(tx, "sender_wallet_id", *[c for c in columns if c != "sender_wallet_id"])
+    pays = completed(tx, "sender_wallet_id", *[c for c in columns if c != "sender_wallet_id"], unique=unique)
     owners = wallet_owners(wallets, users).withColumnRenamed("wallet_id", "sender_wallet_id")
     return pays.join(owners, "sender_wallet_id", "inner")
 

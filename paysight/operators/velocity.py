@@ -32,7 +32,7 @@ from paysight.rules import VelocityRules
 
 def velocity_features(payments: DataFrame, window_micros: int = 3_600_000_000,
                       carry: tuple = ()) -> DataFrame:
-    """Trailing-window count and sum, and wallet totals, for each payment.
+    """Trailing-window count and sum, and wallet totals, for each payment (replayed copies merged).
 
     ``payments`` needs ``transaction_id, sender_wallet_id, amount,
     transaction_date``; ``carry`` names more columns to keep. Output columns:
@@ -54,12 +54,20 @@ def velocity_features(payments: DataFrame, window_micros: int = 3_600_000_000,
     # Role 0: the payment in its own slot. Role 1: its shifted copy in the next slot.
     roles = F.when(F.col("_t").isNull(), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
     expanded = base.select("*", F.explode(roles).alias("_role"))
+    expanded = expanded.select(
+        "transaction_id", "sender_wallet_id", "amount", "transaction_date", *carry, "_t", "_role",
+        F.when(F.col("_role") == 0, F.col("_slot")).otherwise(F.col("_slot") + 1).alias("_slot"))
+    # One shuffle of the narrow rows on (wallet, slot) serves the de-duplication, the
+    # frames and the per-slot totals: replayed copies share wallet and slot, so they
+    # meet in the same task and are merged there.
+    unique = (expanded.repartition("sender_wallet_id", "_slot")
+              .groupBy("sender_wallet_id", "_slot", "_role", "transaction_id")
+              .agg(*[F.first(c).alias(c) for c in ("amount", "transaction_date", *carry, "_t")]))
     own = F.col("_role") == 0
     amount_known = F.col("amount").isNotNull()
-    expanded = expanded.select(
+    expanded = unique.select(
         *[F.when(own, F.col(c)).alias(c) for c in ("transaction_id", "transaction_date", *carry)],
-        "sender_wallet_id", "amount", "_t",
-        F.when(own, F.col("_slot")).otherwise(F.col("_slot") + 1).alias("_slot"),
+        "sender_wallet_id", "amount", "_t", "_slot",
         F.when(own, F.coalesce(F.col("_t"), F.lit(0))).otherwise(F.col("_t") + F.lit(h + 1)).alias("_key"),
         F.when(own, 1).otherwise(0).alias("_own"),
         F.when(own, 0).otherwise(1).alias("_copy"),
@@ -100,7 +108,7 @@ def velocity_features(payments: DataFrame, window_micros: int = 3_600_000_000,
     )
 
     # Per (wallet, slot) totals: at most one row per wallet and hour.
-    slots = (base.groupBy("sender_wallet_id", "_slot")
+    slots = (unique.filter(F.col("_role") == 0).groupBy("sender_wallet_id", "_slot")
              .agg(F.sum("amount").alias("_slot_s"), F.count("amount").alias("_slot_c")))
     by_wallet = Window.partitionBy("sender_wallet_id")
     earlier_slots = by_wallet.orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)

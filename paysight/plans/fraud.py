@@ -26,7 +26,7 @@ VELOCITY_COLUMNS = ["transaction_id", "username", "amount", "transaction_date",
 
 def scored_payments(t: Tables, rules: VelocityRules = VelocityRules()) -> DataFrame:
     """Every completed payment with its velocity features, points, score and category."""
-    pays = owned_payments(t.transactions, t.wallets, t.users, "amount", "transaction_date")
+    pays = owned_payments(t.transactions, t.wallets, t.users, "amount", "transaction_date", unique=False)
     feats = velocity_features(pays, rules.window_micros, carry=("user_id",))
     return velocity_scores(feats, rules)
 
@@ -38,7 +38,7 @@ def velocity_risk(t: Tables, rules: VelocityRules = VelocityRules()) -> DataFram
     half away from zero to cents. Sorted by score, then time, both
     descending with NULLs first.
     """
-    pays = owned_payments(t.transactions, t.wallets, t.users, "amount", "transaction_date")
+    pays = owned_payments(t.transactions, t.wallets, t.users, "amount", "transaction_date", unique=False)
     return velocity_report(pays, t.users, rules).orderBy(
         F.col("risk_score").desc_nulls_first(), F.col("transaction_date").desc_nulls_first())
 
@@ -125,7 +125,7 @@ def run_completed_payments(spark: SparkSession, path: str) -> DataFrame:
 
 def run_velocity_features(spark: SparkSession, path: str) -> DataFrame:
     t = open_tables(spark, path)
-    pays = owned_payments(t.transactions, t.wallets, t.users, "amount", "transaction_date")
+    pays = owned_payments(t.transactions, t.wallets, t.users, "amount", "transaction_date", unique=False)
     return velocity_features(pays).select(
         "transaction_id", "sender_wallet_id", "transactions_last_hour", "amount_last_hour",
         "wallet_amount_sum", "wallet_amount_count")
