@@ -28,16 +28,22 @@ from paysight.functions.timeops import epoch_micros, time_bucket
 
 def with_previous(df: DataFrame, key: str, time_col: str, id_col: str,
                   columns: Sequence[str], slot_micros: int = 86_400_000_000,
-                  prefix: str = "previous_") -> DataFrame:
+                  prefix: str = "previous_", merge_copies: bool = False) -> DataFrame:
     """Add ``prefix + c`` for each of ``columns`` (and of ``time_col``) from the previous row.
 
     The previous row is the one just before in the order (``time_col`` with
     NULLs last, then ``id_col``) within the same ``key``; its values are NULL
-    for a key's first row.
+    for a key's first row. With ``merge_copies`` rows repeating an ``id_col``
+    are merged after the shuffle on (key, slot) that the windows need anyway,
+    instead of in a shuffle of their own (copies share key and time).
     """
     fields = [time_col, *[c for c in columns if c != time_col]]
     rows = df.withColumn("_t", epoch_micros(F.col(time_col)))
     rows = rows.withColumn("_slot", time_bucket("_t", slot_micros))
+    if merge_copies:
+        rest = [c for c in rows.columns if c not in (key, "_slot", id_col)]
+        rows = (rows.repartition(key, "_slot").groupBy(key, "_slot", id_col)
+                .agg(*[F.first(c).alias(c) for c in rest]))
     # The struct's first fields are the sort keys, so max() picks the slot's last row.
     snapshot = F.struct(F.col("_t").alias("_t"), F.col(id_col).alias("_id"),
                         *[F.col(c).alias(c) for c in fields])

@@ -76,18 +76,19 @@ def impossible_travel(t: Tables, rules: TravelRules = TravelRules()) -> DataFram
     is the gap in hours rounded half away from zero to 2 places.
     """
     pays = owned_payments(t.transactions, t.wallets, t.users,
-                          "amount", "transaction_date", "country_code")
-    report = travel_report(pays, t.users, rules, keep_gap=True)
+                          "amount", "transaction_date", "country_code", unique=False)
+    report = travel_report(pays, t.users, rules, keep_gap=True, merge_copies=True)
     return report.orderBy(F.col("gap_microseconds").asc_nulls_last()).drop("gap_microseconds")
 
 
 def travel_report(payments: DataFrame, users: DataFrame, rules: TravelRules = TravelRules(),
-                  keep_gap: bool = False, keep: tuple = ()) -> DataFrame:
+                  keep_gap: bool = False, keep: tuple = (), merge_copies: bool = False) -> DataFrame:
     """Impossible-travel rows for ``payments`` (owned completed payments with ``user_id``), unsorted.
 
     ``keep`` names extra payment columns passed through to the rows.
     """
-    hops = travel_labels(location_hops(payments, rules, carry=("amount", *keep)), rules)
+    hops = travel_labels(location_hops(payments, rules, carry=("amount", *keep), merge_copies=merge_copies),
+                         rules)
     flagged = hops.filter(F.col("anomaly_type") != "Normal")
     names = users.select("user_id", "username")
     hours = round_div(F.col("gap_microseconds"), F.lit(3_600_000_000), 2)
