@@ -8,6 +8,7 @@ cluster); it is only set here when the session has none.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,16 +32,20 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables: the session's checkpoint folder.
+    """The shared folder for intermediate tables: the one named in ``spark.checkpoint.dir``.
 
-    Falls back to the warehouse folder when no checkpoint folder is set.
+    A session on this machine that names none gets a new temporary folder; on
+    a cluster a missing setting is an error, since every executor has to see
+    the files.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
-    if not conf:
-        conf = spark.conf.get("spark.sql.warehouse.dir")
-    return conf.rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="paysight-work-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    return folder.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
