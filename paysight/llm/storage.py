@@ -49,5 +49,5 @@ def new_file(uri: str) -> Iterator[pafs.NativeFile]:
     """A binary file to write, with its folder."""
     system, path = file_system(uri)
     system.create_dir(path.rpartition("/")[0], recursive=True)
-    with system.open_output_stream(path) as out:
+    with system.open_output_stream(path, compression=None) as out:
         yield out
