@@ -6,9 +6,8 @@ joins and grouped minimums, so a hub account linked to a third of all users
 is spread by the shuffle (partial aggregation on the minimum, adaptive skew
 handling on the joins) instead of landing in one task.
 
-Components use min-label propagation with pointer jumping: every round each
-node takes the smallest label among itself and its neighbours, then the label
-of its label. Each round is checkpointed into the session's checkpoint
+Components are contracted to stars around their smallest node. Each round is
+checkpointed into the session's checkpoint
 folder, which cuts the lineage and lets a lost executor resume from the last
 round. The loop runs on the driver only to test for convergence.
 """
@@ -38,28 +37,30 @@ def both_directions(edges: DataFrame) -> DataFrame:
             .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, component_id)`` for every node with an edge; the id is the smallest node of its component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    arcs = both_directions(edges).checkpoint()
-    labels = arcs.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.col("src")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        # Smallest label among the node and its neighbours.
-        spread = (arcs.join(labels.select(F.col("node").alias("src"), "label"), "src", "inner")
-                  .select(F.col("dst").alias("node"), "label").unionByName(labels)
-                  .groupBy("node").agg(F.min("label").alias("label")))
-        # Pointer jumping: take the label of the label.
-        jumped = (spread.join(spread.select(F.col("node").alias("label"), F.col("label").alias("_ll")),
-                              "label", "left")
-                  .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node", "inner")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component_id)`` for every node with an edge; the id is the smallest node of its component.
+
+    Runs until nothing changes. Each round first links the larger neighbours of
+    every node to the smallest node next to it, then moves every node's smaller
+    neighbours to the smallest of them, so even a long chain shrinks quickly.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = edges.filter("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct().checkpoint()
+    seen = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if state == seen or state[0] == 0:
             break
-    return labels.select("node", F.col("label").alias("component_id"))
+        seen = state
+        arcs = both_directions(links.select(F.col("lo").alias("a"), F.col("hi").alias("b")))
+        smallest = arcs.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("lo"))
+        outward = (arcs.filter("dst > src").join(smallest, "src").select(F.col("dst").alias("hi"), "lo")
+                   .distinct())
+        first = outward.groupBy("hi").agg(F.min("lo").alias("_first"))
+        inward = outward.join(first, "hi").filter("lo > _first").select(F.col("lo").alias("hi"), F.col("_first").alias("lo"))
+        links = inward.unionByName(first.withColumnRenamed("_first", "lo")).distinct().checkpoint()
+    roots = links.select(F.col("lo").alias("node"), F.col("lo").alias("component_id")).distinct()
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("component_id")).unionByName(roots)
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

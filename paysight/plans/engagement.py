@@ -85,7 +85,7 @@ def approx_engagement_metrics(t: Tables, relative_sd: float = 0.01,
     joined = days.join(months, month_start(days["activity_date"]) == months["activity_month"], "left")
     return joined.select(
         "activity_date", "dau", "mau",
-        (F.col("dau") * F.lit(100.0) / F.col("mau")).cast("double").alias("dau_mau_ratio"),
+        F.try_divide(F.col("dau") * F.lit(100.0), F.col("mau")).cast("double").alias("dau_mau_ratio"),
         F.col("_n").cast("bigint").alias("total_transactions"))
 
 

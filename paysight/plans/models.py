@@ -72,7 +72,7 @@ def fraud_confirmation_model(t: Tables, model_path: str | None = None, folds: in
     owned = owned_payments(t.transactions, t.wallets, t.users, "amount", "transaction_date", "country_code")
     feats = velocity_features(owned).select(
         "transaction_id", "transactions_last_hour", "amount_last_hour",
-        (F.col("amount") * F.col("wallet_amount_count") / F.col("wallet_amount_sum")).alias("size_ratio"))
+        F.try_divide(F.col("amount") * F.col("wallet_amount_count"), F.col("wallet_amount_sum")).alias("size_ratio"))
     hops = location_hops(owned).select(
         "transaction_id", (F.col("gap_microseconds") / F.lit(3.6e9)).alias("gap_hours"),
         (F.col("previous_country") != F.col("country_code")).cast("int").alias("country_changed"))

@@ -214,9 +214,11 @@ def rule_flag_agreement(t: Tables) -> DataFrame:
     pays = completed_payments(t.transactions, t.wallets, t.users).select("transaction_id")
     confirmed_total = (pays.join(outcomes.filter("confirmed"), "transaction_id", "left_semi")
                        .select(F.count(F.lit(1))).scalar())
-    flagged = velocity.unionByName(travel).join(outcomes, "transaction_id", "left")
+    # Both rules have a row, also when one flags nothing.
+    rules = t.transactions.sparkSession.createDataFrame([("velocity",), ("travel",)], "rule string")
+    flagged = rules.join(velocity.unionByName(travel).join(outcomes, "transaction_id", "left"), "rule", "left")
     agg = flagged.groupBy("rule").agg(
-        F.count(F.lit(1)).cast("bigint").alias("flagged"),
+        F.count("transaction_id").cast("bigint").alias("flagged"),
         F.count(F.when(F.col("confirmed"), 1)).cast("bigint").alias("flagged_confirmed"),
         F.count(F.when(F.col("cleared"), 1)).cast("bigint").alias("flagged_cleared"))
     agg = agg.withColumn("confirmed_total", confirmed_total.cast("bigint"))

@@ -52,10 +52,16 @@ def check_schema(spark: SparkSession, path: str, schema: T.StructType, fmt: str
 
 
 def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
-               validate: bool = True) -> DataFrame:
-    """Read one declared table from ``base/name.fmt`` with its declared schema."""
+               validate: bool = True, optional: tuple[str, ...] = ()) -> DataFrame:
+    """Read one declared table from ``base/name.fmt`` with its declared schema.
+
+    Columns named in ``optional`` may be missing from the files; the result then lacks them.
+    """
     schema = (TABLES.get(name) or RAW_TABLES[name])[0]
     path = table_path(base, name, fmt)
+    if optional:
+        stored = spark.read.format(fmt).load(path).columns
+        schema = T.StructType([f for f in schema.fields if f.name in stored or f.name not in optional])
     if validate and fmt in ("parquet", "orc"):
         check_schema(spark, path, schema, fmt)
     return spark.read.format(fmt).schema(schema).load(path)

@@ -25,3 +25,10 @@ def test_layout_reads_back_to_the_deduplicated_payments(spark, sf001, scratch):
     ingest.store_transaction_layout(spark, t, scratch)
     back = spark.read.schema(TRANSACTIONS).parquet(f"{scratch}/wallet_transactions")
     assert_same_rows(back.select(*TRANSACTIONS.fieldNames()), sf001, reference_sql("deduplicate_transactions"))
+
+
+def test_forms_without_the_active_column_are_active(spark, sf0001, scratch):
+    forms = spark.read.parquet(f"{sf0001}/user_intake.parquet").drop("is_active")
+    forms.write.parquet(f"{scratch}/user_intake.parquet")
+    conformed = ingest.run_conform_user_intake(spark, scratch)
+    assert conformed.count() == forms.count() and conformed.filter("not is_active").count() == 0

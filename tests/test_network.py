@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict, deque
 
 from paysight.operators.graph import component_sizes, connected_components, hops_from_seeds
@@ -79,3 +80,10 @@ def test_components_and_proximity_on_tables(spark, sf001):
     seeds = [r.user_id for r in network.fraud_seeds(t).collect()]
     near = {r.user_id: (r.hops, r.nearest_seed) for r in network.fraud_proximity(t).collect()}
     assert near == brute_hops(edges, seeds, 3)
+
+
+def test_long_shuffled_chain_is_one_component(spark):
+    order = random.Random(4).sample(range(5000), 5000)
+    links = spark.createDataFrame(list(zip(order, order[1:])), "a bigint, b bigint")
+    found = connected_components(links)
+    assert found.filter("component_id = 0").count() == found.count() == 5000
