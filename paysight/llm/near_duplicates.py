@@ -39,8 +39,8 @@ class Rules:
 
     words: int = 5
     percent: int = 80
-    bands: int = 40
-    rows: int = 6
+    bands: int = 66
+    rows: int = 8
 
     @property
     def hashes(self) -> int:
