@@ -6,7 +6,8 @@ Here ranks are computed from the distinct sort keys instead:
 1. count the rows of each distinct key (partial aggregation, so a key shared
    by a third of the rows costs no more than any other);
 2. range-partition the distinct keys by the sort order, so each slice holds a
-   contiguous run of keys;
+   contiguous run of keys, and checkpoint them: the bounds are sampled, so the
+   next steps must not partition a second time;
 3. sum each slice (one row per slice, a bounded table) and turn the sums into
    slice offsets;
 4. inside each slice, count the rows of earlier keys with a running window.
@@ -24,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysight.session import ensure_checkpoint_dir
+
 
 @dataclass(frozen=True)
 class SortKey:
@@ -50,13 +53,14 @@ def _slices(df: DataFrame, slices: int | None) -> int:
 def key_ranks(df: DataFrame, keys: Sequence[SortKey], out: str = "rank",
               slices: int | None = None) -> DataFrame:
     """One row per distinct key combination with its competition rank."""
+    ensure_checkpoint_dir(df.sparkSession)
     names = [k.column for k in keys]
     alias = {n: f"_k{i}" for i, n in enumerate(names)}
     counted = (df.groupBy(*[F.col(n).alias(alias[n]) for n in names])
                .agg(F.count(F.lit(1)).alias("_rows")))
     order = [k.order(alias[k.column]) for k in keys]
     ranged = (counted.repartitionByRange(_slices(df, slices), *order)
-              .withColumn("_slice", F.spark_partition_id()))
+              .withColumn("_slice", F.spark_partition_id()).checkpoint())
     totals = ranged.groupBy("_slice").agg(F.sum("_rows").alias("_slice_rows"))
     # One row per slice: a bounded table, so one task and a broadcast are fine.
     offsets = totals.select(

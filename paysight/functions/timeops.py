@@ -29,11 +29,6 @@ def epoch_micros(ts: Column) -> Column:
     return (seconds * F.lit(MICROS_PER_SECOND)).cast("bigint")
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    """``end - start`` in microseconds; NULL when either is NULL."""
-    return ((end - start).cast("decimal(18,6)") * F.lit(MICROS_PER_SECOND)).cast("bigint")
-
-
 def time_bucket(micros_column: str, width: int) -> Column:
     """Number of the ``width``-microsecond slot holding the named micros column.
 

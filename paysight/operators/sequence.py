@@ -26,8 +26,13 @@ from pyspark.sql import functions as F
 from paysight.functions.timeops import epoch_micros, time_bucket
 
 
+# Above the number of any time slot.
+FIRST_UNTIMED_SLOT = 1 << 62
+UNTIMED_SLOT_IDS = 1_000_000
+
+
 def with_previous(df: DataFrame, key: str, time_col: str, id_col: str,
-                  columns: Sequence[str], slot_micros: int = 86_400_000_000,
+                  columns: Sequence[str], slot_micros: int = 3_600_000_000,
                   prefix: str = "previous_", merge_copies: bool = False) -> DataFrame:
     """Add ``prefix + c`` for each of ``columns`` (and of ``time_col``) from the previous row.
 
@@ -39,7 +44,10 @@ def with_previous(df: DataFrame, key: str, time_col: str, id_col: str,
     """
     fields = [time_col, *[c for c in columns if c != time_col]]
     rows = df.withColumn("_t", epoch_micros(F.col(time_col)))
-    rows = rows.withColumn("_slot", time_bucket("_t", slot_micros))
+    # Rows without a time follow all others in the order of their ids, so ranges of ids are their slots.
+    rows = rows.withColumn("_slot", F.when(F.col("_t").isNull(), F.lit(FIRST_UNTIMED_SLOT)
+                                           + F.expr(f"coalesce({id_col}, 0) div {UNTIMED_SLOT_IDS}"))
+                           .otherwise(time_bucket("_t", slot_micros)))
     if merge_copies:
         rest = [c for c in rows.columns if c not in (key, "_slot", id_col)]
         rows = (rows.repartition(key, "_slot").groupBy(key, "_slot", id_col)

@@ -58,27 +58,21 @@ def engagement_metrics_calendar_lag(t: Tables, rules: EngagementRules = Engageme
     return engagement_metrics(t, replace(rules, lag="calendar"))
 
 
-def approx_engagement_metrics(t: Tables, relative_sd: float = 0.01,
-                              exact_below: int = 1000) -> DataFrame:
+def approx_engagement_metrics(t: Tables, lg_registers: int = 14) -> DataFrame:
     """Daily and monthly actives from HyperLogLog sketches, for dashboards at scale.
 
-    The sketch is merged map-side, so no (day, user) shuffle is needed. Days
-    and months whose estimate is under ``exact_below`` are recounted exactly
-    from their own payments only: small counts are then exact, large ones are
-    within a few standard errors (``relative_sd``).
+    Sketches are merged map-side, so no (day, user) shuffle is needed. A sketch
+    of ``2 ** lg_registers`` registers lists its first members one by one, which
+    makes small counts exact; large ones have a standard error of about 0.8%.
     """
     pays = payments_from_known_wallets(t.transactions, t.wallets, "transaction_date").select(
         F.col("transaction_date").cast("date").alias("activity_date"), "owner_id")
     pays = pays.withColumn("activity_month", month_start(F.col("activity_date")))
 
     def estimate(key: str) -> DataFrame:
-        est = pays.groupBy(key).agg(F.approx_count_distinct("owner_id", relative_sd).alias("_est"),
-                                    F.count(F.lit(1)).alias("_n"))
-        small = est.filter(F.col("_est") < exact_below).select(key)
-        exact = (pays.join(F.broadcast(small), pays[key].eqNullSafe(small[key]), "left_semi")
-                 .groupBy(key).agg(F.count_distinct("owner_id").alias("_exact")))
-        both = est.join(exact, est[key].eqNullSafe(exact[key]), "left").select(est["*"], "_exact")
-        return both.select(key, F.coalesce("_exact", "_est").cast("bigint").alias("_v"), "_n")
+        return pays.groupBy(key).agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg("owner_id", F.lit(lg_registers))).alias("_v"),
+            F.count(F.lit(1)).alias("_n"))
 
     days = estimate("activity_date").withColumnRenamed("_v", "dau")
     months = estimate("activity_month").select("activity_month", F.col("_v").alias("mau"))

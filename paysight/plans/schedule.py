@@ -1,19 +1,18 @@
 """Running the six core reports as one restartable batch.
 
-All six reports read the same opened tables: the file listing is taken once
-when the tables are opened, so files added during the run are not seen (with
-``snapshot=True`` the four input tables are first copied into the run folder,
-which also protects against files being replaced). Each report is written to
-its own folder under the run folder, in the stated order. A report whose
-folder already holds a committed write (``_SUCCESS``) is not recomputed, so a
-restart finishes the run without losing or doubling rows. Only when all six
-are written is the run manifest written; a report failing on a zero divisor
-fails the whole run and leaves no manifest.
+The input tables are first copied into the run's folder, so all six reports
+read the same rows even when the tables change during the run. Each report is
+written aside and kept when the run stops, so a restart with the same folder
+only computes what is missing. The reports appear under ``<out>/reports``
+together, by one rename, after the last of them is written: a report that
+fails on a zero divisor fails the run and leaves none marked complete.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +24,11 @@ from paysight.plans.lending import loan_default_risk
 from paysight.plans.value import customer_lifetime_value
 from paysight.rules import SNAPSHOT_DATE, RevenueRules
 from paysight.session import run_folder
-from paysight.sources.tables import Tables, open_tables
+from paysight.sources.published import exists, latest, move_folder, publish
+from paysight.sources.tables import Tables, open_tables, tables_by_name
 
 REPORTS = ("velocity_risk", "impossible_travel", "customer_lifetime_value", "loan_default_risk",
            "engagement_metrics", "payment_corridors")
-SNAPSHOT_TABLES = ("users", "wallets", "wallet_transactions", "loan_applications", "fraud_flags")
-
-
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
 
 
 def build_report(name: str, t: Tables, as_of: dt.date) -> DataFrame:
@@ -55,35 +47,26 @@ def build_report(name: str, t: Tables, as_of: dt.date) -> DataFrame:
     raise KeyError(name)
 
 
-def run_all_reports(spark: SparkSession, tables_path: str, out: str, as_of: dt.date = SNAPSHOT_DATE,
-                    snapshot: bool = False) -> DataFrame:
-    """Write the six reports under ``out`` and return ``(report, row_count)`` from the written data."""
-    if snapshot:
-        snap = f"{out}/_snapshot"
-        if not _committed(spark, f"{snap}/wallet_transactions.parquet"):
-            source = open_tables(spark, tables_path)
-            frames = {"users": source.users, "wallets": source.wallets,
-                      "wallet_transactions": source.transactions, "loan_applications": source.loans,
-                      "fraud_flags": source.fraud_flags}
-            for name in SNAPSHOT_TABLES:
-                if not _committed(spark, f"{snap}/{name}.parquet"):
-                    frames[name].write.mode("overwrite").parquet(f"{snap}/{name}.parquet")
-        tables_path = snap
-    t = open_tables(spark, tables_path)
-    schemas = {}
-    for name in REPORTS:
-        target = f"{out}/{name}"
-        report = build_report(name, t, as_of)
-        schemas[name] = report.schema
-        if not _committed(spark, target):
-            report.write.mode("overwrite").parquet(target)
-    counts = None
-    for name in REPORTS:
-        written = spark.read.schema(schemas[name]).parquet(f"{out}/{name}")
-        c = written.select(F.lit(name).alias("report"), F.count(F.lit(1)).cast("bigint").alias("row_count"))
-        counts = c if counts is None else counts.unionByName(c)
-    counts.coalesce(1).write.mode("overwrite").parquet(f"{out}/_manifest")
-    return spark.read.parquet(f"{out}/_manifest")
+def run_all_reports(spark: SparkSession, tables_path: str, out: str, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    """Write the six reports under ``out/reports`` and return ``(report, row_count)`` from the written data.
+
+    ``out`` names the run: calling again with it finishes a stopped run, and
+    returns the counts of a finished one.
+    """
+    done, staged = f"{out}/reports", f"{out}/staged"
+    if not exists(spark, done):
+        snapshot = (latest(spark, f"{out}/snapshot")
+                    or publish(spark, f"{out}/snapshot", tables_by_name(open_tables(spark, tables_path))))
+        tables = open_tables(spark, snapshot)
+        for name in REPORTS:
+            if not exists(spark, f"{staged}/{name}"):
+                attempt = f"{out}/attempts/{name}-{uuid.uuid4().hex}"
+                build_report(name, tables, as_of).write.parquet(attempt)
+                move_folder(spark, attempt, f"{staged}/{name}")
+        move_folder(spark, staged, done)
+    counts = [spark.read.parquet(f"{done}/{name}").select(
+        F.lit(name).alias("report"), F.count(F.lit(1)).cast("bigint").alias("row_count")) for name in REPORTS]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def run_all_reports_once(spark: SparkSession, path: str) -> DataFrame:

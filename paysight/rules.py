@@ -41,7 +41,7 @@ class TravelRules:
     suspicious_micros: int = 12 * 3_600_000_000  # under 12 hours
     # Payment times are bucketed into slots of this width so that one busy
     # user's sequence is spread over many tasks.
-    slot_micros: int = 24 * 3_600_000_000
+    slot_micros: int = 3_600_000_000
 
 
 @dataclass(frozen=True)

@@ -39,12 +39,8 @@ def parse_flag(text: Column) -> Column:
     return F.when(word.isin(*TRUE_WORDS), F.lit(True)).when(word.isin(*FALSE_WORDS), F.lit(False))
 
 
-def conform_user_intake(intake: DataFrame) -> DataFrame:
-    """Typed form fields plus ``invalid_columns`` (sorted; empty when the form is valid).
-
-    Strings are kept as given. NULL inputs never fail. When the batch has no
-    ``is_active`` column at all, forms take the declared default, true.
-    """
+def _checked(intake: DataFrame) -> tuple[dict[str, Column], Column]:
+    """The typed form fields by name, and the sorted names of the fields that fail."""
     limits = VARCHAR_LIMITS["users"]
     typed, failures = {}, []
     for c in TEXT_FIELDS:
@@ -61,14 +57,28 @@ def conform_user_intake(intake: DataFrame) -> DataFrame:
         failures.append(F.when(F.col("is_active").isNotNull() & parsed.isNull(), F.lit("is_active")))
     else:
         typed["is_active"] = F.lit(True)
-    invalid = F.array_sort(F.array_compact(F.array(*failures)))
+    return typed, F.array_sort(F.array_compact(F.array(*failures)))
+
+
+def conform_user_intake(intake: DataFrame) -> DataFrame:
+    """Typed form fields plus ``invalid_columns`` (sorted; empty when the form is valid).
+
+    Strings are kept as given. NULL inputs never fail. When the batch has no
+    ``is_active`` column at all, forms take the declared default, true.
+    """
+    typed, invalid = _checked(intake)
     return intake.select("intake_id", "received_at", F.col("user_id").cast("bigint").alias("user_id"),
                          *[typed[c].alias(c) for c in FORM_FIELDS], invalid.alias("invalid_columns"))
 
 
+def invalid_forms(intake: DataFrame) -> DataFrame:
+    """The forms that fail, as received, with ``invalid_columns``."""
+    return intake.withColumn("invalid_columns", _checked(intake)[1]).filter(F.size("invalid_columns") > 0)
+
+
 def merge_user_intake(users: DataFrame, conformed: DataFrame,
                       applied_intake: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply valid forms to ``users``; return (merged users, intake ids applied).
+    """Apply valid forms to ``users``; return (merged users, intake ids handled).
 
     * Updates (a ``user_id`` present in ``users``) set each non-NULL field;
       the latest form in order of (received_at, intake_id) wins per field.
@@ -77,8 +87,10 @@ def merge_user_intake(users: DataFrame, conformed: DataFrame,
       sign-up are resubmissions and ignored; the others become users
       ``m + 1, m + 2, ...`` in order of receipt, ``m`` being the largest
       existing id. Ids are numbered without a single-partition window.
-    * ``applied_intake`` (intake ids from an earlier run) are skipped, so a
-      rerun with the same intake changes nothing and assigns no new ids.
+    * ``applied_intake`` (intake ids handled by an earlier run) are skipped, so
+      a rerun with the same intake changes nothing and assigns no new ids.
+      Ignored forms count as handled: an update naming an unknown user must
+      not change a sign-up that is given this id later.
     """
     valid = conformed.filter(F.size("invalid_columns") == 0).drop("invalid_columns")
     if applied_intake is not None:
@@ -102,6 +114,4 @@ def merge_user_intake(users: DataFrame, conformed: DataFrame,
     numbered = with_row_number(firsts, [SortKey("received_at"), SortKey("intake_id")], "_n")
     new_users = numbered.select((F.col("_n") + top).cast("bigint").alias("user_id"), *FORM_FIELDS)
 
-    merged = merged_existing.unionByName(new_users)
-    applied = (updates.select("intake_id").unionByName(signups.select("intake_id")))
-    return merged, applied
+    return merged_existing.unionByName(new_users), valid.select("intake_id")

@@ -8,11 +8,13 @@ or retyped column fails the job instead of silently turning into NULLs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paysight.sources.published import publish
 from paysight.sources.schemas import RAW_TABLES, TABLES
 
 
@@ -24,15 +26,6 @@ def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
 
-def _compatible(stored: T.DataType, declared: T.DataType) -> bool:
-    if stored == declared:
-        return True
-    # Zoneless times may be stored as plain timestamps by older writers.
-    if isinstance(declared, T.TimestampNTZType) and isinstance(stored, T.TimestampType):
-        return True
-    return False
-
-
 def check_schema(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> None:
     """Fail when a declared column is missing from ``path`` or has another type.
 
@@ -44,7 +37,7 @@ def check_schema(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     for field in schema.fields:
         if field.name not in stored:
             problems.append(f"missing column {field.name}")
-        elif not _compatible(stored[field.name], field.dataType):
+        elif stored[field.name] != field.dataType:
             problems.append(f"{field.name} is {stored[field.name].simpleString()}, "
                             f"declared {field.dataType.simpleString()}")
     if problems:
@@ -89,40 +82,27 @@ def open_tables(spark: SparkSession, base: str, fmt: str = "parquet") -> Tables:
     )
 
 
-def register_views(tables: Tables) -> None:
-    """Expose the tables to SQL users under their declared names."""
-    tables.users.createOrReplaceTempView("users")
-    tables.wallets.createOrReplaceTempView("wallets")
-    tables.transactions.createOrReplaceTempView("wallet_transactions")
-    tables.fraud_flags.createOrReplaceTempView("fraud_flags")
-    tables.loans.createOrReplaceTempView("loan_applications")
+def tables_by_name(t: Tables) -> dict[str, DataFrame]:
+    """The tables under their declared names."""
+    return {"users": t.users, "wallets": t.wallets, "wallet_transactions": t.transactions,
+            "fraud_flags": t.fraud_flags, "loan_applications": t.loans}
 
 
-def load_summary(tables: Tables) -> DataFrame:
-    """Rows read, distinct rows kept and distinct keys of each declared table.
+def load_tables(spark: SparkSession, t: Tables, out: str) -> DataFrame:
+    """Store the five tables under ``out`` without exact repeats; returns what was read and kept of each.
 
-    Exact repeats (all columns equal, NULLs equal) are collapsed by a grouping
-    on every column; partial aggregation merges repeats before the shuffle,
-    so even a row repeated very many times stays cheap.
+    Rows are repeats when all columns are equal, NULLs included. Partial
+    aggregation merges them before the shuffle, so even a row repeated very
+    many times stays cheap.
     """
+    read = tables_by_name(t)
+    kept = tables_by_name(open_tables(spark, publish(
+        spark, out, {name: table.dropDuplicates() for name, table in read.items()})))
     parts = []
-    for name, df in (("users", tables.users), ("wallets", tables.wallets),
-                     ("wallet_transactions", tables.transactions),
-                     ("fraud_flags", tables.fraud_flags), ("loan_applications", tables.loans)):
-        key = TABLES[name][1]
-        distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(distinct_rows.agg(
-            F.lit(name).alias("table_name"),
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_read"),
-            F.count(F.lit(1)).cast("bigint").alias("rows_kept"),
-            F.count_distinct(F.col(key)).cast("bigint").alias("distinct_keys"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def without_repeats(df: DataFrame) -> DataFrame:
-    """Drop rows that repeat an earlier row exactly."""
-    return df.dropDuplicates()
+    for name, table in read.items():
+        counts = kept[name].agg(F.count(F.lit(1)).cast("bigint").alias("rows_kept"),
+                                F.count_distinct(F.col(TABLES[name][1])).cast("bigint").alias("distinct_keys"))
+        parts.append(counts.select(F.lit(name).alias("table_name"),
+                                   table.select(F.count(F.lit(1))).scalar().cast("bigint").alias("rows_read"),
+                                   "rows_kept", "distinct_keys"))
+    return reduce(DataFrame.unionByName, parts)

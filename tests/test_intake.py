@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from paysight.plans.ingest import apply_user_intake
 from paysight.sources import schemas
 from paysight.sources.intake import FORM_FIELDS, conform_user_intake, merge_user_intake
 
@@ -58,4 +59,15 @@ def test_merge_matches_a_plain_replay(spark):
     assert got == want
 
     again, _ = merge_user_intake(merged, conformed, applied)
-    assert {r.user_id for r in again.collect()} == set(want)
+    assert {r.user_id: tuple(getattr(r, c) for c in FORM_FIELDS) for r in again.collect()} == want
+
+
+def test_rerun_does_not_hand_an_ignored_update_to_a_later_sign_up(spark, scratch):
+    users = spark.createDataFrame([USERS[0]], schemas.USERS)
+    # Made-up forms: an update of user 8, who does not exist yet, and the sign-up that becomes user 8.
+    forms = spark.createDataFrame([
+        (1, dt.datetime(2024, 1, 1), 8, "Ghost", *[None] * 8),
+        (2, dt.datetime(2024, 1, 2), None, "New", *[None] * 8)], schemas.USER_INTAKE)
+    first = sorted(apply_user_intake(spark, users, forms, scratch).collect())
+    assert [(u.user_id, u.username) for u in first] == [(7, "old"), (8, "New")]
+    assert sorted(apply_user_intake(spark, users, forms, scratch).collect()) == first
