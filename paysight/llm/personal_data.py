@@ -170,6 +170,7 @@ def run_personal_data(spark: SparkSession, folder: str, rules: Rules = Rules())
                           .otherwise(F.signum(F.array_position(F.array(*map(F.lit, KINDS)), a["kind"])
                                               - F.array_position(F.array(*map(F.lit, KINDS)), b["kind"])))).cast("int")
     both = F.array_sort(F.concat("exact", "added"), order)
-    counts = [F.size(F.filter("exact", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    count = lambda kind: F.size(F.filter("exact", lambda x: x["kind"] == kind)).cast("long")
+    counts = [count(k).alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("exact")).cast("binary"), 256).alias("base_sha256"),
                         listed(both).alias("spans"), F.size("added").cast("long").alias("n_added"))

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -231,6 +232,36 @@ def test_exact_personal_data():
         ("email", "ann@b.co.uk"), ("ip", "10.0.0.1"), ("card", "4539 1488 0343 6467"), ("phone", "+1 (555) 010-0000"), ("email", "a.b@c.d")]
 
 
+def plain_spans(text):
+    """The exact rules, one pattern at a time."""
+    digits = lambda x: [int(c) for c in x if c in "0123456789"]
+    luhn = lambda d: sum(x if k % 2 == 0 else sum(divmod(2 * x, 10)) for k, x in enumerate(reversed(d))) % 10 == 0
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: max(map(int, x.split("."))) <= 255),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda x: 14 <= len(digits(x)) <= 19 and luhn(digits(x))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 10 <= len(digits(x)) <= 15)}
+    found = [(m.start(), k, m.end(), kind) for k, (kind, (pattern, good)) in enumerate(rules.items())
+             for m in re.finditer(pattern, text or "") if good(m.group())]
+    return [f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found)]
+
+
+def test_personal_data_report(spark, scratch):
+    draw = random.Random(5)
+    # Addresses and numbers made up for this test.
+    data = ["ann.b@mail.example.org", "192.0.2.77", "300.1.1.1", "4111 1111 1111 1111", "+1 (555) 010-9999", "+15550109999",
+            "4111111111111112", "a@b", "x@y.example@z.example"]
+    texts = [" ".join([prose(draw, 12), draw.choice(data), "ß漢", draw.choice(data), prose(draw, 9)]) for _ in range(60)]
+    texts += [None, "", " ", prose(draw, 6000) + " " + data[0], texts[0]]
+    table(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    found = personal_data.run_personal_data(spark, scratch, personal_data.Rules(steps=20)).collect()
+    assert sorted(r.doc_id for r in found) == list(range(len(texts)))
+    for row in found:
+        spans = plain_spans(texts[row.doc_id])
+        assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert [row[f"n_{k}"] for k in personal_data.KINDS] == [sum(s.startswith(k) for s in spans) for k in personal_data.KINDS]
+        assert set(spans) <= set(row.spans.split(",")) and len(row.spans.split(",")) == max(1, len(spans) + row.n_added)
+
+
 def test_tagger_learns_spans_in_long_texts():
     # Phone numbers made up for the test.
     draw = random.Random(6)
