@@ -20,6 +20,7 @@ from paysight.llm import (decontamination, licenses, mixing, near_duplicates, pe
 from paysight.llm.char_tagger import CharTagger
 from paysight.llm.components import connected_components
 from paysight.llm.storage import WorkFolder, file_system
+from paysight.llm.subwords import SubwordEncoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, u long, v long, key string, size long"
 SYLLABLES = ["ba", "ko", "ri", "tem", "su", "lan", "do", "mi", "fer", "wu"]
@@ -225,6 +226,24 @@ def test_text_scores_count_all_words(spark, texts, empty):
     assert text_scores.text_scores(empty, token_files.vocabulary_path()).count() == 0
 
 
+def test_text_model_learns_from_every_training_text(spark):
+    """Each training text has a word of its own; the model's counts and windows hold all of them."""
+    encoder = SubwordEncoder.at(token_files.vocabulary_path())
+    size = encoder.tokenizer.get_vocab_size()
+    ids = np.arange(1, 3001, dtype=np.uint16).repeat(2)
+    ids[1::2] = size - 1
+    begins, held = np.arange(0, 6001, 2), np.arange(3000) % 7 == 2
+    blocks = spark.createDataFrame([(bytearray(ids.tobytes()), begins.tolist(), held.tolist())],
+                                   "ids binary, id_begins array<long>, held array<boolean>")
+    windows = text_scores.training_windows(ids, begins, held, size - 2)
+    assert set(windows[:, 1:].ravel().tolist()) == {*(np.arange(1, 3001)[~held]).tolist(), size - 1, size - 2}
+    model = text_scores.learn_texts(WorkFolder(spark, "learn"), blocks, size, text_scores.Rules(least=40, steps=10, batch=4))
+    common = np.flatnonzero(model.of < 256)
+    assert size - 1 in common and not set(common.tolist()) & set(np.arange(1, 3001)[held].tolist())
+    rare = model.of == 256
+    assert all(model.within[k] > model.within[3] + 2 for k in np.arange(1, 3001)[~held] if rare[k])
+
+
 def test_exact_personal_data():
     # Invented addresses and numbers, made up for the test.
     text = "x ann@b.co.uk 10.0.0.1 999.1.1.1 y 4539 1488 0343 6467 z +1 (555) 010-0000 a@b a.b@c.d@e.f"
