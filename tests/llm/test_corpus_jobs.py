@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from paysight.llm import (decontamination, licenses, mixing, near_duplicates, personal_data, quality, text_scores,
                           token_files, top_k_search, web_archives)
+from paysight.llm.attention_model import AttentionModel
 from paysight.llm.char_tagger import CharTagger
 from paysight.llm.components import connected_components
 from paysight.llm.storage import WorkFolder, file_system
@@ -244,6 +245,16 @@ def test_text_model_learns_from_every_training_text(spark):
     assert all(model.within[k] > model.within[3] + 2 for k in np.arange(1, 3001)[~held] if rare[k])
 
 
+def test_rare_subwords_are_told_apart_as_input():
+    size = 49408
+    model = AttentionModel(np.zeros(size), size - 2)
+    rows = len(model.w["token"])
+    assert rows * len(model.w["tier"]) >= size
+    # None of the three ids is among the frequent ones; the second differs from the first by a multiple of the rows.
+    scores = model.log10_scores([np.array([k, 7, 8, 9]) for k in (1000, 1000 + rows, 2000)])
+    assert len(set(scores.round(6).tolist())) == 3
+
+
 def test_exact_personal_data():
     # Invented addresses and numbers, made up for the test.
     text = "x ann@b.co.uk 10.0.0.1 999.1.1.1 y 4539 1488 0343 6467 z +1 (555) 010-0000 a@b a.b@c.d@e.f"
