@@ -197,6 +197,15 @@ def test_search_equals_scoring_everything(spark, texts, empty):
     assert top_k_search.top_k(rows, empty.withColumnRenamed("doc_id", "id")).count() == 0
 
 
+def test_similar_documents_are_searched_among_all(spark, scratch):
+    draw = random.Random(5)
+    docs = [prose(draw, 40) for _ in range(45)]
+    docs[33] = docs[20] + " more"
+    table(spark, docs).write.parquet(f"{scratch}/documents.parquet")
+    best = {(r.query_id, r["rank"]): r.id for r in top_k_search.run_similar_documents(spark, scratch).collect()}
+    assert {q for q, _ in best} == {0, 20, 40} and {best[20, 1], best[20, 2]} == {20, 33}
+
+
 def test_quality_is_learned(spark, empty):
     draw = random.Random(5)
     good = [prose(draw, 60).capitalize() + "." for _ in range(150)]
