@@ -177,6 +177,14 @@ def test_license_notices(spark, empty):
     assert licenses.license_notices(empty, templates).count() == 0
 
 
+def test_usual_and_short_license_notices(spark):
+    templates = spark.createDataFrame(licenses.NOTICES, "license string, text string")
+    docs = ["x Licensed under the MIT License y", "All rights reserved.", "Licensed under the GNU General Public License, version 2",
+            "Licensed under the GNU Lesser General Public License v3", "SPDX-License-Identifier: ISC", "all rights are reserved"]
+    found = {(r.doc_id, r.license) for r in licenses.license_notices(table(spark, docs), templates).collect()}
+    assert found == {(0, "MIT"), (1, "All rights reserved"), (2, "GPL"), (2, "GPL-2.0"), (3, "LGPL"), (3, "LGPL-3.0"), (4, "ISC")}
+
+
 def test_search_equals_scoring_everything(spark, texts, empty):
     rows = table(spark, texts).withColumnRenamed("doc_id", "id")
     found = top_k_search.top_k(rows, rows.filter("id % 4 = 0"), top_k_search.Rules(k=5, shard=20, together=7, block=2)).collect()
