@@ -159,12 +159,23 @@ def personal_data(docs: DataFrame, model: CharTagger | None) -> DataFrame:
         find, f"doc_id long, exact {spans}, added {spans}")
 
 
+def training_texts(docs: DataFrame, rules: Rules = Rules()) -> list[str]:
+    """Up to ``rules.texts`` texts: most with a span that the exact rules find, the others any with a digit or an @."""
+    def with_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([bool(exact_spans(t)) for t in batch["text"].to_pylist()], pa.bool_()))
+
+    some = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("text rlike '[0-9@]'")
+    drawn = lambda frame, n: frame.orderBy(F.xxhash64(F.lit(rules.seed), "doc_id"), "doc_id").limit(n).collect()
+    others = rules.texts // 6
+    rows = drawn(some.mapInArrow(with_spans, "doc_id long, text string"), rules.texts - others) + drawn(some, others)
+    return list(dict.fromkeys(r.text for r in rows))
+
+
 def run_personal_data(spark: SparkSession, folder: str, rules: Rules = Rules()) -> DataFrame:
     """Personal data in all documents under ``folder``: counts and a digest of the exact spans, and the list of all."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    sample = (docs.select("doc_id", "text").filter("text rlike '[0-9@]'")
-              .orderBy(F.xxhash64(F.lit(rules.seed), "doc_id"), "doc_id").limit(rules.texts))
-    found = personal_data(docs, learn_personal_data([r.text for r in sample.collect()], rules))
+    found = personal_data(docs, learn_personal_data(training_texts(docs, rules), rules))
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     order = lambda a, b: (F.when(a["start"] != b["start"], F.signum(a["start"] - b["start"]))
                           .otherwise(F.signum(F.array_position(F.array(*map(F.lit, KINDS)), a["kind"])

@@ -309,6 +309,12 @@ def test_personal_data_report(spark, scratch):
         assert set(spans) <= set(row.spans.split(",")) and len(row.spans.split(",")) == max(1, len(spans) + row.n_added)
 
 
+def test_rare_personal_data_is_in_the_sample(spark):
+    # An invented address among texts with numbers only.
+    docs = table(spark, [f"number {k}" for k in range(300)] + ["write to ann@b.example now"])
+    assert "write to ann@b.example now" in personal_data.training_texts(docs, personal_data.Rules(texts=6))
+
+
 def test_tagger_learns_spans_in_long_texts():
     # Phone numbers made up for the test.
     draw = random.Random(6)
