@@ -21,6 +21,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -268,7 +269,9 @@ def decoded(pieces: DataFrame, model: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = PieceEncoder.at(model).whole
         for batch in batches:
-            texts = [whole.decode(ids) if ids else "" for ids in batch["ids"].to_pylist()]
+            sizes = pc.fill_null(batch["ids"].value_lengths(), 0).to_numpy(zero_copy_only=False)
+            cells = np.split(batch["ids"].flatten().to_numpy(), np.cumsum(sizes)[:-1]) if len(batch) else []
+            texts = [whole.decode(ids) if len(ids) else "" for ids in cells]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     return pieces.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
