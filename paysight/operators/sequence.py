@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysight.functions.timeops import epoch_micros, time_bucket
+from paysight.functions.timeops import MICROS_PER_HOUR, epoch_micros, time_bucket
 
 
 # Above the number of any time slot.
@@ -31,6 +31,17 @@ FIRST_UNTIMED_SLOT = 1 << 62
 UNTIMED_SLOT_IDS = 1_000_000
 
 
+def in_slots(df: DataFrame, time_col: str, id_col: str, slot_micros: int = MICROS_PER_HOUR) -> DataFrame:
+    """Add ``_t``, the time in microseconds, and ``_slot``, the number of its time slot.
+
+    Rows without a time follow all others in the order of their ids, so ranges of ids are their slots.
+    """
+    rows = df.withColumn("_t", epoch_micros(F.col(time_col)))
+    return rows.withColumn("_slot", F.when(F.col("_t").isNull(), F.lit(FIRST_UNTIMED_SLOT)
+                                           + F.expr(f"coalesce({id_col}, 0) div {UNTIMED_SLOT_IDS}"))
+                           .otherwise(time_bucket("_t", slot_micros)))
+
+
 def with_previous(df: DataFrame, key: str, time_col: str, id_col: str,
                   columns: Sequence[str], slot_micros: int = 3_600_000_000,
                   prefix: str = "previous_", merge_copies: bool = False) -> DataFrame:
@@ -43,11 +54,7 @@ def with_previous(df: DataFrame, key: str, time_col: str, id_col: str,
     instead of in a shuffle of their own (copies share key and time).
     """
     fields = [time_col, *[c for c in columns if c != time_col]]
-    rows = df.withColumn("_t", epoch_micros(F.col(time_col)))
-    # Rows without a time follow all others in the order of their ids, so ranges of ids are their slots.
-    rows = rows.withColumn("_slot", F.when(F.col("_t").isNull(), F.lit(FIRST_UNTIMED_SLOT)
-                                           + F.expr(f"coalesce({id_col}, 0) div {UNTIMED_SLOT_IDS}"))
-                           .otherwise(time_bucket("_t", slot_micros)))
+    rows = in_slots(df, time_col, id_col, slot_micros)
     if merge_copies:
         rest = [c for c in rows.columns if c not in (key, "_slot", id_col)]
         rows = (rows.repartition(key, "_slot").groupBy(key, "_slot", id_col)

@@ -89,6 +89,14 @@ USER_INTAKE = T.StructType([
     T.StructField("is_active", T.StringType()),
 ])
 
+# US dollars for one unit of a currency, from the time of the quote on.
+EXCHANGE_RATES = T.StructType([
+    T.StructField("rate_id", T.LongType()),
+    T.StructField("currency", T.StringType()),
+    T.StructField("quoted_at", T.TimestampNTZType()),
+    T.StructField("usd_rate", T.DecimalType(18, 8)),
+])
+
 # Table name -> (schema, primary key column).
 TABLES = {
     "users": (USERS, "user_id"),
@@ -100,6 +108,7 @@ TABLES = {
 
 RAW_TABLES = {
     "user_intake": (USER_INTAKE, "intake_id"),
+    "exchange_rates": (EXCHANGE_RATES, "rate_id"),
 }
 
 # Declared maximum lengths of the text columns (the VARCHAR(n) limits).

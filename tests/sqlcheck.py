@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLE_NAMES = ("users", "wallets", "wallet_transactions", "fraud_flags", "loan_applications",
-               "user_intake")
+               "user_intake", "exchange_rates")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
