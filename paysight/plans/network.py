@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysight.functions.timeops import epoch_micros
 from paysight.operators.graph import component_sizes, connected_components, hops_from_seeds, user_edges
-from paysight.operators.payments import one_per_transaction
+from paysight.operators.payments import completed, one_per_transaction
+from paysight.operators.trail import money_trail
 from paysight.sources.tables import Tables, open_tables
 
 CONFIRMED = "Confirmed_Fraud"
@@ -36,9 +38,24 @@ def fraud_proximity(t: Tables, max_hops: int = 3) -> DataFrame:
     return near.select(F.col("node").cast("bigint").alias("user_id"), "hops", "nearest_seed")
 
 
+def fraud_money_trail(t: Tables, days: int = 30) -> DataFrame:
+    """Payments that confirmed fraud leads to, each step within ``days`` of the one before, with the number of steps."""
+    pays = completed(t.transactions, "sender_wallet_id", "receiver_wallet_id", "transaction_date", "amount").filter(
+        F.col("transaction_date").isNotNull())
+    confirmed = t.fraud_flags.filter(F.col("investigation_status") == CONFIRMED).select("transaction_id")
+    narrow = pays.select("transaction_id", "sender_wallet_id", "receiver_wallet_id", epoch_micros(F.col("transaction_date")).alias("t"))
+    return pays.join(money_trail(narrow, confirmed, days), "transaction_id").select(
+        "transaction_id", "sender_wallet_id", "receiver_wallet_id", "transaction_date", "amount", "hops",
+        F.col("source").alias("source_transaction_id"))
+
+
 def run_payment_network_components(spark: SparkSession, path: str) -> DataFrame:
     return payment_network_components(open_tables(spark, path))
 
 
 def run_fraud_proximity(spark: SparkSession, path: str) -> DataFrame:
     return fraud_proximity(open_tables(spark, path))
+
+
+def run_fraud_money_trail(spark: SparkSession, path: str) -> DataFrame:
+    return fraud_money_trail(open_tables(spark, path))

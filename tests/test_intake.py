@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from paysight.plans.ingest import apply_user_intake
+from paysight.plans import ingest
+from paysight.plans.ingest import apply_profile_history, apply_user_intake
 from paysight.sources import schemas
 from paysight.sources.intake import FORM_FIELDS, conform_user_intake, merge_user_intake
+from paysight.sources.tables import read_table
 
 # Made-up sign-up and profile forms for the test, with odd values on purpose.
 FORMS = [
@@ -71,3 +73,63 @@ def test_rerun_does_not_hand_an_ignored_update_to_a_later_sign_up(spark, scratch
     first = sorted(apply_user_intake(spark, users, forms, scratch).collect())
     assert [(u.user_id, u.username) for u in first] == [(7, "old"), (8, "New")]
     assert sorted(apply_user_intake(spark, users, forms, scratch).collect()) == first
+
+
+def test_a_sign_up_repeated_in_a_later_run_is_ignored(spark, scratch):
+    users = spark.createDataFrame([USERS[0]], schemas.USERS)
+    forms = [(k, dt.datetime(2024, 1, k), None, name, *[None] * 8) for k, name in enumerate(["Ana", "Bo", "Ana"], 1)]
+    whole = sorted(apply_user_intake(spark, users, spark.createDataFrame(forms, schemas.USER_INTAKE), f"{scratch}/whole").collect())
+    for batch in (forms[:2], forms, forms[2:]):
+        apart = apply_user_intake(spark, users, spark.createDataFrame(batch, schemas.USER_INTAKE), f"{scratch}/apart")
+        assert sorted(apart.collect()) == whole
+    assert len(whole) == 3
+
+
+def replayed_history(users, conformed):
+    """Versions as {(user_id, version): (valid_from, intake_id, fields)}, form by form."""
+    versions = {(u[0], 1): (None, None, tuple(u[1:])) for u in users}
+    last, known, seen = {u[0]: 1 for u in users}, {u[0] for u in users}, set()
+    top = max(last)
+    for r in sorted((r for r in conformed if not r.invalid_columns), key=lambda r: (r.received_at, r.intake_id)):
+        fields = tuple(getattr(r, c) for c in FORM_FIELDS)
+        if r.user_id is None and fields not in seen:
+            seen.add(fields)
+            top += 1
+            versions[top, 1] = (r.received_at, r.intake_id, fields)
+        elif r.user_id in known:
+            old = versions[r.user_id, last[r.user_id]][2]
+            new = tuple(n if n is not None else o for n, o in zip(fields, old))
+            if new != old:
+                last[r.user_id] += 1
+                versions[r.user_id, last[r.user_id]] = (r.received_at, r.intake_id, new)
+    return versions
+
+
+def as_versions(history):
+    rows = {(r.user_id, r.version): r for r in history.collect()}
+    for (user, version), r in rows.items():
+        following = rows.get((user, version + 1))
+        assert r.valid_to == (following.valid_from if following else None)
+    return {k: (r.valid_from, r.intake_id, tuple(getattr(r, c) for c in FORM_FIELDS)) for k, r in rows.items()}
+
+
+def test_profile_history_matches_a_replay_and_reruns_add_nothing(spark, scratch):
+    # Made-up updates: two at the same instant, one that changes nothing, one that fills a NULL.
+    more = [(20, dt.datetime(2024, 2, 1), 7, "first", *[None] * 8), (21, dt.datetime(2024, 2, 1), 7, "second", *[None] * 8),
+            (22, dt.datetime(2024, 2, 2), 7, "second", *[None] * 8), (23, dt.datetime(2024, 2, 3), 3, None, "a@x.test", *[None] * 7)]
+    users = spark.createDataFrame(USERS, schemas.USERS)
+    forms = spark.createDataFrame(FORMS + more, schemas.USER_INTAKE)
+    wanted = replayed_history(USERS, conform_user_intake(forms).collect())
+    first = spark.createDataFrame(FORMS, schemas.USER_INTAKE)
+    for batch in (first, forms, forms, first):
+        found = apply_profile_history(spark, users, batch, scratch)
+    assert as_versions(found) == wanted and wanted[7, 5][2][0] == "second"
+
+
+def test_profile_history_of_the_tables(spark, sf001):
+    found = ingest.run_user_profile_history(spark, sf001)
+    users, forms = (read_table(spark, sf001, name) for name in ("users", "user_intake"))
+    assert as_versions(found) == replayed_history([tuple(u) for u in users.collect()], conform_user_intake(forms).collect())
+    merged = ingest.run_merge_user_intake(spark, sf001)
+    last = found.join(found.groupBy("user_id").max("version").withColumnRenamed("max(version)", "version"), ["user_id", "version"])
+    assert last.select(merged.columns).exceptAll(merged).count() == 0 and last.count() == merged.count()
