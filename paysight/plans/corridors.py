@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysight.functions.exact import round_div, round_money, scaled
-from paysight.functions.ranking import SortKey, with_rank
-from paysight.operators.corridors import corridor_totals, payment_routes
-from paysight.rules import CorridorRules
+from paysight.operators.corridors import CROSS_BORDER, corridor_totals, payment_routes
+from paysight.operators.levels import daily_levels
+from paysight.rules import SNAPSHOT_DATE, CorridorRules
 from paysight.sources.tables import Tables, open_tables
 
 
@@ -31,8 +33,8 @@ def corridor_report(totals: DataFrame, rules: CorridorRules = CorridorRules()) -
         rate.alias("fx_revenue_rate_pct"),
         "first_transaction", "last_transaction",
     )
-    return with_rank(report, [SortKey("total_volume", descending=True, nulls_first=True)],
-                     "corridor_rank")
+    # One row per pair of countries: few enough for one task.
+    return report.withColumn("corridor_rank", F.rank().over(Window.orderBy(F.col("total_volume").desc_nulls_first())).cast("bigint"))
 
 
 def payment_corridors(t: Tables, rules: CorridorRules = CorridorRules()) -> DataFrame:
@@ -51,6 +53,14 @@ def corridor_monthly_volume(t: Tables, rules: CorridorRules = CorridorRules()) -
         F.round(F.col("fx_sum"), 2).cast("decimal(25,2)").alias("fx_revenue"))
 
 
+def corridor_volume_breaks(t: Tables, first: dt.date = dt.date(2024, 1, 1), last: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    """Each cross-border corridor's daily payments from ``first`` to ``last``, split into levels where they shifted lastingly."""
+    daily = (routes(t).withColumn("date", F.col("transaction_date").cast("date"))
+             .filter((F.col("transaction_category") == CROSS_BORDER) & F.col("date").between(F.lit(first), F.lit(last)))
+             .groupBy("sender_country", "receiver_country", "date").agg(F.count(F.lit(1)).alias("n")))
+    return daily_levels(daily, ["sender_country", "receiver_country"], first, last)
+
+
 def run_payment_corridors(spark: SparkSession, path: str) -> DataFrame:
     return payment_corridors(open_tables(spark, path))
 
@@ -62,3 +72,6 @@ def run_payment_routes(spark: SparkSession, path: str) -> DataFrame:
 def run_corridor_monthly_volume(spark: SparkSession, path: str) -> DataFrame:
     return corridor_monthly_volume(open_tables(spark, path))
 
+
+def run_corridor_volume_breaks(spark: SparkSession, path: str) -> DataFrame:
+    return corridor_volume_breaks(open_tables(spark, path))

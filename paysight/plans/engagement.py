@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paysight.functions.exact import round_div, round_money, scaled
 from paysight.functions.timeops import month_start
-from paysight.operators.engagement import daily_activity, monthly_activity, owner_days
+from paysight.operators.engagement import daily_activity, monthly_activity, owner_days, rolling_activity
 from paysight.operators.payments import payments_from_known_wallets
 from paysight.rules import EngagementRules
 from paysight.sources.tables import Tables, open_tables
@@ -103,3 +103,8 @@ def run_monthly_activity(spark: SparkSession, path: str) -> DataFrame:
 
 def run_approx_engagement_metrics(spark: SparkSession, path: str) -> DataFrame:
     return approx_engagement_metrics(open_tables(spark, path))
+
+
+def run_rolling_active_users(spark: SparkSession, path: str) -> DataFrame:
+    t = open_tables(spark, path)
+    return rolling_activity(owner_days(t.transactions, t.wallets))

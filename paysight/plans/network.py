@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysight.functions.timeops import epoch_micros
-from paysight.operators.graph import component_sizes, connected_components, hops_from_seeds, user_edges
+from paysight.operators.graph import (component_sizes, connected_components, hops_from_seeds, influence, triangles,
+                                      user_edges, user_pairs)
 from paysight.operators.payments import completed, one_per_transaction
 from paysight.operators.trail import money_trail
 from paysight.sources.tables import Tables, open_tables
@@ -49,6 +50,25 @@ def fraud_money_trail(t: Tables, days: int = 30) -> DataFrame:
         F.col("source").alias("source_transaction_id"))
 
 
+def fraud_influence(t: Tables) -> DataFrame:
+    """Every user whose payments connect them to confirmed fraud, however far, with the share of influence they receive.
+
+    ``lift`` compares it with the user's share of all payments among these users.
+    """
+    edges = user_pairs(t.transactions, t.wallets, t.users).groupBy("a", "b").agg(F.count(F.lit(1)).alias("weight"))
+    found = influence(edges, fraud_seeds(t))
+    whole = found.select(F.sum("weight")).scalar()
+    return found.select(F.col("node").alias("user_id"), "influence", (F.col("influence") * whole / F.col("weight")).alias("lift"))
+
+
+def payment_triangles(t: Tables) -> DataFrame:
+    """Each user's payment partners, the pairs of them that also deal with each other, and the share of such pairs."""
+    found = triangles(user_edges(t.transactions, t.wallets, t.users))
+    pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return found.select(F.col("node").alias("user_id"), "neighbours", "triangles",
+                        F.when(F.col("neighbours") > 1, F.col("triangles") / pairs).alias("clustering"))
+
+
 def run_payment_network_components(spark: SparkSession, path: str) -> DataFrame:
     return payment_network_components(open_tables(spark, path))
 
@@ -59,3 +79,11 @@ def run_fraud_proximity(spark: SparkSession, path: str) -> DataFrame:
 
 def run_fraud_money_trail(spark: SparkSession, path: str) -> DataFrame:
     return fraud_money_trail(open_tables(spark, path))
+
+
+def run_fraud_influence(spark: SparkSession, path: str) -> DataFrame:
+    return fraud_influence(open_tables(spark, path))
+
+
+def run_payment_triangles(spark: SparkSession, path: str) -> DataFrame:
+    return payment_triangles(open_tables(spark, path))

@@ -15,6 +15,7 @@ from paysight.operators.revenue import (INTEREST_DIVISOR, as_of_column, fee_reve
                                         loan_interest_revenue, months_active, subscription_revenue,
                                         tier_price)
 from paysight.rules import SNAPSHOT_DATE, RevenueRules
+from paysight.session import ensure_checkpoint_dir
 from paysight.sources.tables import Tables, open_tables
 
 CLV_COLUMNS = ["user_id", "username", "account_tier", "registration_date", "months_active",
@@ -31,21 +32,17 @@ def paying_users(t: Tables) -> DataFrame:
     return fee_revenue(pays)
 
 
-def customer_lifetime_value(t: Tables, rules: RevenueRules = RevenueRules()) -> DataFrame:
-    """Fee, loan-interest and subscription revenue per paying user, ranked by the total.
+def merged_revenue(t: Tables, rules: RevenueRules = RevenueRules()) -> DataFrame:
+    """One row per paying user with their profile, fee, loan-interest and subscription revenue, and the total.
 
-    The three streams are added exactly (the fee has 5 places, interest is a
-    fraction over 1200) and the total is rounded once; ``avg_monthly_revenue``
-    divides the rounded total by ``months_active`` (NULL when 0). The rank is
-    computed without a single-partition window.
+    Missing streams are zero. The three are added exactly (the fee has 5 places,
+    interest is a fraction over 1200) and the total is rounded once.
     """
-    as_of = as_of_column(rules.as_of)
-    fees = paying_users(t)
     interest = loan_interest_revenue(t.loans, rules.interest_statuses).select(
-        "user_id", "interest_numerator", "total_interest_revenue")
+        "user_id", "total_loans", "interest_numerator", "total_interest_revenue")
     profile = t.users.select("user_id", "username", "account_tier", "registration_date")
-    base = fees.join(profile, "user_id", "inner").join(interest, "user_id", "left")
-    months = months_active(F.col("registration_date"), as_of, rules.tenure)
+    base = paying_users(t).join(profile, "user_id", "inner").join(interest, "user_id", "left")
+    months = months_active(F.col("registration_date"), as_of_column(rules.as_of), rules.tenure)
     paid_tier = F.col("account_tier").isin([name for name, _ in rules.tier_prices])
     base = base.withColumn("months_active", months).withColumn(
         "_subs", F.when(paid_tier, F.col("months_active") * tier_price(F.col("account_tier"), rules.tier_prices)))
@@ -55,20 +52,38 @@ def customer_lifetime_value(t: Tables, rules: RevenueRules = RevenueRules()) ->
     numerator = (F.coalesce(scaled(F.col("transaction_fee_revenue"), 5), F.lit(0)) * F.lit(INTEREST_DIVISOR)
                  + F.coalesce(scaled(F.col("interest_numerator"), 4), F.lit(0)) * F.lit(10)
                  + F.coalesce(F.col("_subs").cast("decimal(38,0)"), F.lit(0)) * F.lit(unit))
-    report = base.select(
+    return base.select(
         "user_id", "username", "account_tier", "registration_date", "months_active",
         "total_transactions",
         round_money(F.col("total_transaction_volume")).alias("total_transaction_volume"),
         round_money(F.col("transaction_fee_revenue")).alias("transaction_fee_revenue"),
+        F.coalesce(F.col("total_loans"), F.lit(0)).cast("bigint").alias("total_loans"),
         F.coalesce(F.col("total_interest_revenue"), F.lit(0)).cast("decimal(38,2)").alias("loan_interest_revenue"),
         F.coalesce(F.col("_subs"), F.lit(0)).cast("decimal(38,2)").alias("subscription_revenue"),
         round_div(numerator, F.lit(unit), 2).alias("total_customer_ltv"),
     )
-    report = report.withColumn(
+
+
+def combined_revenue(t: Tables, rules: RevenueRules = RevenueRules()) -> DataFrame:
+    """The three revenue streams of every paying user and their total, without profile columns."""
+    return merged_revenue(t, rules).select(
+        "user_id", "total_transactions", "total_transaction_volume", "transaction_fee_revenue", "total_loans",
+        "loan_interest_revenue", "subscription_revenue", "total_customer_ltv")
+
+
+def customer_lifetime_value(t: Tables, rules: RevenueRules = RevenueRules()) -> DataFrame:
+    """Revenue per paying user (see :func:`merged_revenue`), ranked by the total.
+
+    ``avg_monthly_revenue`` divides the rounded total by ``months_active`` (NULL
+    when 0). The rank is computed without a single-partition window.
+    """
+    report = merged_revenue(t, rules).drop("total_loans").withColumn(
         "avg_monthly_revenue",
         round_div(scaled(F.col("total_customer_ltv"), 2), F.col("months_active") * F.lit(100), 2,
                   null_on_zero=True))
-    ranked = with_rank(report, [SortKey("total_customer_ltv", descending=True)], "customer_value_rank")
+    # Ranking reads the report twice, so it is stored once.
+    ensure_checkpoint_dir(report.sparkSession)
+    ranked = with_rank(report.checkpoint(), [SortKey("total_customer_ltv", descending=True)], "customer_value_rank")
     return ranked.select(*CLV_COLUMNS).orderBy(F.col("total_customer_ltv").desc_nulls_first())
 
 
@@ -123,3 +138,6 @@ def run_loan_interest_revenue(spark: SparkSession, path: str) -> DataFrame:
 def run_subscription_revenue(spark: SparkSession, path: str, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
     return subscription_revenue(open_tables(spark, path).users, as_of)
 
+
+def run_combined_revenue(spark: SparkSession, path: str, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
+    return combined_revenue(open_tables(spark, path), RevenueRules(as_of=as_of))

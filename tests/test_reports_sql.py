@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from paysight.plans import corridors, engagement, lending, reference_sql, value
+from paysight.plans import corridors, engagement, ingest, lending, reference_sql, value
 from tests.sqlcheck import assert_same_rows
 
 CASES = [
@@ -20,6 +20,9 @@ CASES = [
     (value, "fee_revenue"),
     (value, "loan_interest_revenue"),
     (value, "subscription_revenue"),
+    (value, "combined_revenue"),
+    (engagement, "rolling_active_users"),
+    (ingest, "conform_account_records"),
     (lending, "loan_default_risk"),
     (lending, "loan_default_risk_bounded_lookback"),
     (lending, "loan_affordability"),
