@@ -10,10 +10,13 @@ similarity of at least ``Rules.percent`` / 100. The steps:
 3. In every bucket each document is compared with the bucket's smallest one:
    first the signatures, then the full sets. The verified links give components.
 4. Buckets that still hold several components are searched to the end, for pairs
-   between components only. A document can be skipped there if too few of
-   its shingles occur in any other document left for a partner of
-   its bucket to exist, which is what becomes of most heavily edited copies.
-5. The links of both searches give the final components.
+   between components only. A large group of edited copies has very many of
+   them, so the search goes by the shingles of the documents left. Two
+   similar sets either share one of their rarest shingles, and such pairs are found by that shingle; or all they
+   share is common among these documents, and then both must consist of common shingles almost
+   entirely. Those few are compared with the most ordinary document of their bucket
+   first, which joins nearly all that belong together, and then with each other.
+5. The links of all searches give the final components.
 
 No step gathers a bucket or a class in one task.
 """
@@ -35,12 +38,17 @@ from paysight.llm.words import mixed, shingles, slices, word_hashes
 
 @dataclass(frozen=True)
 class Rules:
-    """Words in a shingle, least similarity in percent, and the shape of the signature."""
+    """Words in a shingle, least similarity in percent, and the shape of the signature.
+
+    A shingle of more than ``common`` of the documents compared to the end counts as common among them.
+    The setting moves work between two exact searches and changes no result.
+    """
 
     words: int = 5
     percent: int = 80
     bands: int = 66
     rows: int = 8
+    common: int = 16
 
     @property
     def hashes(self) -> int:
@@ -132,63 +140,76 @@ def _confirmed(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return confirm
 
 
-def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, rules: Rules, work: WorkFolder, name: str) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, full: DataFrame, rules: Rules, work: WorkFolder, name: str) -> DataFrame:
     """The pairs ``(u, v)`` that are similar by signature and then by full set."""
     for side in "uv":
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
     near = work.keep(pairs.mapInArrow(_similar_sketches(rules), "u long, v long"), f"near_{name}")
-    ends = near.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-    full = work.keep(docs.join(ends, "doc_id").select("doc_id", "text")
-                     .mapInArrow(_shingler(rules.words), "doc_id long, members binary"), f"full_{name}")
     both = near
     for side in "uv":
         both = both.join(full.select(F.col("doc_id").alias(side), F.col("members").alias(f"members_{side}")), side)
     found = work.keep(both.mapInArrow(_confirmed(rules.percent), "u long, v long"), f"links_{name}")
-    work.drop(f"near_{name}", f"full_{name}")
+    work.drop(f"near_{name}")
     return found
 
 
-def _rest(buckets: DataFrame, labels: DataFrame, sets: DataFrame, docs: DataFrame, rules: Rules,
-          work: WorkFolder) -> DataFrame:
-    """Candidate pairs between different components that share a bucket and can still be similar."""
-    def several(members: DataFrame) -> DataFrame:
-        keys = members.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"),
-                                          F.min("n_shingles").alias("least")).filter("a <> b")
-        return members.join(keys.select("key", "least"), "key")
-
-    members = (buckets.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .withColumn("component", F.coalesce("component", "doc_id"))
-               .join(sets.select("doc_id", "n_shingles"), "doc_id"))
-    open_ = work.keep(several(members).drop("least"), "open")
-    # How many shingles of each document occur in another one: no partner can share more.
-    single = (docs.join(open_.select("doc_id").distinct(), "doc_id").select("doc_id", "text")
-              .mapInArrow(_exploded(rules.words), "doc_id long, member long"))
-    once = (single.groupBy("member").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
-            .filter("n = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone")))
-    shared = work.keep(open_.join(once, "doc_id", "left").withColumn(
-        "shared", F.col("n_shingles") - F.coalesce("alone", F.lit(0))).drop("alone"), "shared")
-    # |A & B| >= p / (1 + p) * (|A| + |B|), so a partner holds at most (1 + p) / p * shared - |A| shingles.
-    bound = F.expr(f"shared * {100 + rules.percent} >= {rules.percent} * (n_shingles + least)")
-    left = several(several(shared).filter(bound).drop("least")).filter(bound).drop("least")
-    left = work.keep(left, "left")
-    one, two = (left.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "component", "n_shingles", "shared")))
-                for s in "uv")
-    fits = (f"component_u < component_v and least(shared_u, shared_v) * {100 + rules.percent}"
-            f" >= {rules.percent} * (n_shingles_u + n_shingles_v)")
-    return (one.join(two, "key").filter(fits)
-            .select(F.col("doc_id_u").alias("u"), F.col("doc_id_v").alias("v")).distinct())
-
-
-def _exploded(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in slices(batch, "text"):
-                words, at = word_hashes(piece["text"])
-                sets = [shingles(words[at[k]:at[k + 1]], size) for k in range(len(piece))]
-                ids = np.repeat(piece["doc_id"].to_numpy(zero_copy_only=False), [len(s) for s in sets])
-                yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(np.concatenate(sets).view(np.int64))],
-                                      ["doc_id", "member"])
-    return cut
+def _several(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``members(key, doc_id, ...)`` in buckets of several components, with their ``component``."""
+    members = (members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .withColumn("component", F.coalesce("component", "doc_id")))
+    keys = members.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a <> b").select("key")
+    return members.join(keys, "key")
+
+
+def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), 256):
+            piece = batch.slice(at, 256)
+            sets = [np.frombuffer(cell.as_buffer(), np.int64) for cell in piece["members"]]
+            rows = np.repeat(np.arange(len(piece)), [len(s) for s in sets])
+            yield pa.record_batch([piece["doc_id"].take(pa.array(rows)), pa.array(np.concatenate(sets))], ["doc_id", "member"])
+
+
+def _rest(buckets: DataFrame, links: DataFrame, sets: DataFrame, full: DataFrame, rules: Rules, work: WorkFolder) -> DataFrame:
+    """Links between the components of ``links`` that documents of one bucket can still have."""
+    open_ = work.keep(_several(buckets, connected_components(links, work)), "open")
+    docs = open_.select("doc_id", "component").distinct()
+    single = work.keep(full.join(docs, "doc_id", "left_semi").mapInArrow(_exploded, "doc_id long, member long"), "single")
+    often = single.groupBy("member").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    kinds = single.join(often, "member").groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("shared"), F.count_if(F.col("n") > rules.common).alias("common"),
+        F.array_sort(F.collect_list(F.when(F.col("n") <= rules.common, F.struct("n", "member")))).alias("rare"))
+    # A partner holds at least this share of a set, and so do the shingles that others have at all.
+    kinds = kinds.join(sets.select("doc_id", "n_shingles"), "doc_id").filter(F.col("shared") * 100 >= F.col("n_shingles") * rules.percent)
+    kinds = work.keep(kinds.join(docs, "doc_id"), "kinds")
+
+    # In the order of rarity, the first shingle that two similar sets share is among this many of either.
+    first = F.col("n_shingles") - F.ceil(F.col("n_shingles") * rules.percent / 100) + 1
+    rare = kinds.select("doc_id", "component", F.explode(F.slice(
+        F.col("rare.member"), F.lit(1), F.greatest(first - (F.col("n_shingles") - F.col("shared")), F.lit(0)).cast("int"))).alias("member"))
+    one, two = (rare.select("member", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "component"))) for s in "uv")
+    by_rare = one.join(two, "member").filter("component_u < component_v").select("doc_id_u", "doc_id_v").distinct()
+
+    # Sets that share common shingles only have no more in common than either has of those.
+    plain = work.keep(open_.select("key", "doc_id").join(
+        kinds.filter(F.col("common") * 100 >= F.col("n_shingles") * rules.percent).select("doc_id", "n_shingles", "common"), "doc_id"), "plain")
+    fits = (f"least(common_u, common_v) * {100 + rules.percent} >= {rules.percent} * (n_shingles_u + n_shingles_v)")
+
+    def sides(rows: DataFrame) -> list[DataFrame]:
+        return [rows.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "component", "n_shingles", "common"))) for s in "uv"]
+
+    now = _several(plain, connected_components(links, work))
+    ordinary = now.groupBy("key").agg(F.max_by(F.struct(*now.columns), F.struct(
+        2 * F.col("common") - F.col("n_shingles"), -F.col("doc_id"))).alias("x")).select("x.*")
+    by_ordinary = sides(ordinary)[0].join(sides(now)[1], "key").filter(f"component_u <> component_v and {fits}")
+    pairs = by_rare.unionByName(by_ordinary.select("doc_id_u", "doc_id_v")).select(
+        F.least("doc_id_u", "doc_id_v").alias("u"), F.greatest("doc_id_u", "doc_id_v").alias("v")).distinct()
+    found = _links(pairs, sets, full, rules, work, "rare")
+
+    one, two = sides(work.keep(_several(plain, connected_components(links.unionByName(found), work)), "left"))
+    pairs = one.join(two, "key").filter(f"component_u < component_v and {fits}").select(
+        F.col("doc_id_u").alias("u"), F.col("doc_id_v").alias("v")).distinct()
+    return found.unionByName(_links(pairs, sets, full, rules, work, "rest"))
 
 
 def near_duplicates(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -216,11 +237,12 @@ def near_duplicates(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     in_bands = singles.select("doc_id", F.explode("keys").alias("key"))
     shared = in_bands.groupBy("key").agg(F.min("doc_id").alias("u"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     buckets = work.keep(in_bands.join(shared.drop("n"), "key"), "buckets")
+    # The texts are read once more, for the full sets of all documents in buckets.
+    full = work.keep(docs.join(buckets.select("doc_id").distinct(), "doc_id").select("doc_id", "text")
+                     .mapInArrow(_shingler(rules.words), "doc_id long, members binary").dropDuplicates(["doc_id"]), "full")
     first = buckets.filter("doc_id <> u").select("u", F.col("doc_id").alias("v")).distinct()
-    links = _links(first, singles, docs, rules, work, "first")
-    labels = work.keep(connected_components(links, work), "labels")
-    rest = _links(_rest(buckets.drop("u"), labels, singles, docs, rules, work), singles, docs, rules, work, "rest")
-    ends = connected_components(links.unionByName(rest), work)
+    links = _links(first, singles, full, rules, work, "first")
+    ends = connected_components(links.unionByName(_rest(buckets.drop("u"), links, singles, full, rules, work)), work)
 
     found = (copies.join(ends.withColumnRenamed("node", "first"), "first", "left")
              .select("doc_id", F.coalesce("component", "first").alias("component_id")))
