@@ -1,8 +1,8 @@
 """A character tagger: bidirectional LSTM with CRF transitions, trained and run in numpy.
 
-Texts are read whole, in overlapping windows. Each window is decoded with the
-transitions, and every character takes its tag from the window in which it is
-farthest from an edge, so spans may cross windows.
+Texts are read whole, in overlapping windows. Every character takes its scores
+from the window in which it is farthest from an edge; the tags of a text are then
+decoded once over all its scores, so a span that crosses windows stays whole.
 """
 
 from __future__ import annotations
@@ -146,25 +146,36 @@ class CharTagger:
                                     ).astype(np.float32)
         return float(np.mean(losses[-20:]))
 
-    def _decode(self, scores: np.ndarray) -> np.ndarray:
-        """The best tags of every window, ``(windows, length)``. A window where nothing can pay for leaving tag 0 is all 0."""
-        moves = self.weights["moves"]
-        stay = moves[0, 0]
-        gain = (np.delete(moves.ravel(), 0) - stay).max() + max(0.0, float((moves[1:, 0] - stay).max()))
-        open_ = np.flatnonzero((scores[..., 1:].max(axis=2) + gain >= scores[..., 0]).any(axis=0))
-        out = np.zeros(scores.shape[1::-1], np.int8)
-        if len(open_):
-            scores = scores[:, open_]
-            best, last = scores[0], []
-            for t in range(1, len(scores)):
-                ways = best[:, :, None] + moves
-                last.append(ways.argmax(axis=1))
-                best = ways.max(axis=1) + scores[t]
-            tag, rows = best.argmax(axis=1), np.arange(len(open_))
-            out[open_, -1] = tag
-            for t in range(len(scores) - 2, -1, -1):
-                tag = last[t][rows, tag]
-                out[open_, t] = tag
+    def decode(self, scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The best tags of texts whose ``scores`` (characters, tags) lie end to end, cut at ``offsets``.
+
+        Where no other tag can make up for its lower score by any transition, tag 0 is certain. The
+        stretches between such places are decoded exactly, all side by side.
+        """
+        moves, out = self.weights["moves"], np.zeros(len(scores), np.int8)
+        into, back = (moves[:, 1:] - moves[:, :1]).max(axis=0), (moves[1:] - moves[0]).max(axis=1)
+        busy = scores[:, 1:].max(axis=1, initial=-np.inf) + (np.maximum(into, 0) + np.maximum(back, 0)).max() >= scores[:, 0]
+        edge = np.zeros(len(scores) + 1, bool)
+        edge[offsets] = True
+        begins = np.flatnonzero(busy & (edge[:-1] | ~np.concatenate([[False], busy[:-1]])))
+        ends = np.flatnonzero(busy & (edge[1:] | ~np.append(busy[1:], False))) + 1
+        order = np.argsort(begins - ends, kind="stable")  # longest first: those that go on are always the first ones
+        begins, ends = begins[order], ends[order]
+        if not len(begins):
+            return out
+        lengths = ends - begins
+        going = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")
+        best = scores[begins] + np.where(edge[begins][:, None], 0, moves[0])
+        came = []
+        for t in range(1, lengths[0]):
+            ways = best[:going[t], :, None] + moves
+            came.append(ways.argmax(axis=1).astype(np.int8))
+            best[:going[t]] = ways.max(axis=1) + scores[begins[:going[t]] + t]
+        tag = (best + np.where(edge[ends][:, None], 0, moves[:, 0])).argmax(axis=1)
+        for t in range(lengths[0] - 1, -1, -1):
+            out[begins[:going[t]] + t] = tag[:going[t]]
+            if t:
+                tag[:going[t]] = came[t - 1][np.arange(going[t]), tag[:going[t]]]
         return out
 
     def tag(self, texts: list[str]) -> list[np.ndarray]:
@@ -172,21 +183,17 @@ class CharTagger:
         step = WINDOW - 2 * MARGIN
         all_codes = [codes(t) for t in texts]
         counts = [max(1, -(-(len(c) - 2 * MARGIN) // step)) if len(c) else 0 for c in all_codes]
+        offsets = np.concatenate([[0], np.cumsum([len(c) for c in all_codes])]).astype(np.int64)
         ids = np.zeros((sum(counts), WINDOW), np.int64)
-        row = 0
-        for own, count in zip(all_codes, counts):
+        places = []
+        for own, count, start in zip(all_codes, counts, offsets):
             for k in range(count):
                 part = own[k * step:k * step + WINDOW]
-                ids[row, :len(part)] = part
-                row += 1
-        found = np.concatenate([self._decode(self.scores(ids[at:at + 1024])) for at in range(0, len(ids), 1024)]
-                               or [np.zeros((0, WINDOW), np.int8)])
-        out, row = [], 0
-        for own, count in zip(all_codes, counts):
-            tags = np.zeros(max(0, count * step + 2 * MARGIN), np.int8)
-            for k in range(count):
-                begin = MARGIN if k else 0
-                tags[k * step + begin:k * step + WINDOW] = found[row, begin:]
-                row += 1
-            out.append(tags[:len(own)])
-        return out
+                ids[len(places), :len(part)] = part
+                places.append((start + k * step, MARGIN if k else 0, len(part)))
+        merged = np.empty((offsets[-1], self.tags), np.float32)
+        for at in range(0, len(ids), 1024):
+            scores = self.scores(ids[at:at + 1024])
+            for row, (start, begin, size) in enumerate(places[at:at + 1024]):
+                merged[start + begin:start + size] = scores[begin:size, row]
+        return np.split(self.decode(merged, offsets), offsets[1:-1]) if texts else []

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysight.llm.char_tagger import CharTagger, codes
+from paysight.llm.storage import WorkFolder
 from paysight.llm.words import slices
 
 KINDS = ("email", "ip", "card", "phone")
@@ -29,6 +30,7 @@ _PATTERNS = {
     "phone": regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 _DIGIT = regex.compile("[0-9]")
+_EXCERPT = 600  # characters of a text that the model learns from
 Span = tuple[int, int, str]
 
 
@@ -49,7 +51,8 @@ def _luhn(digits: str) -> bool:
 def valid(kind: str, text: str) -> bool:
     """Whether a match of a kind's pattern has possible values."""
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in text.split("."))
+        # Leading zeros go first, as there can be more of them than int() reads.
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in text.split(".")))
     digits = "".join(_DIGIT.findall(text)) if kind != "email" else ""
     return kind == "email" or (kind == "phone" and 10 <= len(digits) <= 15) or (
         kind == "card" and 14 <= len(digits) <= 19 and _luhn(digits))
@@ -159,16 +162,43 @@ def personal_data(docs: DataFrame, model: CharTagger | None) -> DataFrame:
         find, f"doc_id long, exact {spans}, added {spans}")
 
 
+def _excerpt(text: str, luck: int, spans: list[Span]) -> str:
+    """At most ``_EXCERPT`` characters around one of the spans, or of any place without spans."""
+    if len(text) <= _EXCERPT:
+        return text
+    at = spans[luck % len(spans)][0] - _EXCERPT // 3 if spans else luck % (len(text) - _EXCERPT)
+    at = min(max(0, at), len(text) - _EXCERPT)
+    # Spans that the cut would halve are left out, or their halves would be learned as clean text.
+    begin = max([at, *(e for s, e, _ in spans if s < at < e)])
+    end = min([at + _EXCERPT, *(s for s, e, _ in spans if s < at + _EXCERPT < e)])
+    return text[begin:end]
+
+
 def training_texts(docs: DataFrame, rules: Rules = Rules()) -> list[str]:
-    """Up to ``rules.texts`` texts: most with a span that the exact rules find, the others any with a digit or an @."""
-    def with_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array([bool(exact_spans(t)) for t in batch["text"].to_pylist()], pa.bool_()))
+    """Excerpts of up to ``rules.texts`` texts: most with a span that the exact rules find, the others any with a digit or an @.
 
-    some = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("text rlike '[0-9@]'")
-    drawn = lambda frame, n: frame.orderBy(F.xxhash64(F.lit(rules.seed), "doc_id"), "doc_id").limit(n).collect()
-    others = rules.texts // 6
-    rows = drawn(some.mapInArrow(with_spans, "doc_id long, text string"), rules.texts - others) + drawn(some, others)
+    The sample is drawn where the data lies, and only it is sent to the driver.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, luck in zip(batch["text"].to_pylist(), batch["luck"].to_pylist()):
+                spans = exact_spans(text)
+                rows.append((luck, bool(spans), _excerpt(text, luck, spans)))
+            if rows:
+                yield pa.record_batch([pa.array(x) for x in zip(*rows)], ["luck", "found", "text"])
+
+    some = docs.select("text", F.xxhash64(F.lit(rules.seed), F.col("doc_id").cast("long"), "text").alias("luck")).filter("text rlike '[0-9@]'")
+    work = WorkFolder(docs.sparkSession, "personal_data")
+    # Of the texts without a span only a small share is needed, so most are passed over before their excerpt is kept.
+    cuts = work.keep(some.mapInArrow(cut, "luck long, found boolean, text string").filter("found or pmod(luck, 16) = 0"), "excerpts")
+    found = {r.found: r.n for r in cuts.groupBy("found").agg(F.count(F.lit(1)).alias("n")).collect()}
+    others, rows = rules.texts // 6, []
+    for kind, wanted in ((True, rules.texts - others), (False, others)):
+        # Slightly more than wanted pass the threshold, however many there are; the exact number is taken from those.
+        share = min(1.0, (1.2 * wanted + 100) / max(1, found.get(kind, 0)))
+        drawn = cuts.filter((F.col("found") == kind) & (F.pmod(F.xxhash64("luck"), F.lit(1 << 20)) < share * (1 << 20)))
+        rows += drawn.orderBy("luck", "text").limit(wanted).collect()
     return list(dict.fromkeys(r.text for r in rows))
 
 

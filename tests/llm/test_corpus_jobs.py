@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -329,6 +330,38 @@ def test_tagger_learns_spans_in_long_texts():
     assert np.allclose(model.scores(ids), model._steps(ids), atol=1e-4)
 
 
+def test_tags_are_the_best_of_all():
+    model, draw = CharTagger(3, size=2, seed=4), np.random.default_rng(2)
+    for spread in (0.2, 1, 4):
+        sizes = draw.integers(0, 8, 30)
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        scores = draw.normal(0, spread, (offsets[-1], 3)).astype(np.float32)
+        scores[:, 0] += spread
+        found, moves = model.decode(scores, offsets), model.weights["moves"]
+        for a, b in zip(offsets, offsets[1:]):
+            worth = lambda tags: (sum(scores[a + k, t] for k, t in enumerate(tags)) + sum(moves[x, y] for x, y in zip(tags, tags[1:])))
+            assert worth(found[a:b]) == pytest.approx(max(map(worth, itertools.product(range(3), repeat=int(b - a)))), abs=1e-4)
+
+
+def test_spans_across_windows_stay_whole():
+    # Phone numbers made up for the test, at every place around the edge of a window.
+    draw = random.Random(6)
+    samples = [f"{prose(draw, 30)} +1 (555) 010-{draw.randrange(1000, 9999)} {prose(draw, 30)}" for _ in range(300)]
+    model = personal_data.learn_personal_data(samples, personal_data.Rules(steps=250))
+    text = prose(draw, 300)
+    places = [at for at in range(440, 520) if text[at] == " "]
+    texts = [f"{text[:at]} (555) 010-1234{text[at:]}" for at in places]
+    for at, whole, tags in zip(places, texts, model.tag(texts)):
+        assert personal_data.added_spans(whole, tags, []) == [(at + 1, at + 15, "phone")]
+
+
+def test_numbers_of_any_length():
+    zeros = "0" * 5000
+    assert personal_data.exact_spans(f"{zeros}1.2.3.4") == [(0, 5007, "ip")]
+    assert personal_data.exact_spans(f"{'9' * 5000}.2.3.4") == []
+    assert personal_data.exact_spans(f"0.{zeros}.0.255") == [(0, 5008, "ip")]
+
+
 def test_tagger_gradients():
     model, draw = CharTagger(3, size=2), np.random.default_rng(1)
     ids, tags = draw.integers(0, 9, (4, 7)), draw.integers(0, 3, (4, 7))
