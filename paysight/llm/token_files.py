@@ -197,7 +197,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*rows)],
                                       ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # The list is tiny, so only a given number of partitions keeps its files in tasks of their own.
+    return files.repartition(max(1, files.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def vocabulary_path() -> str:

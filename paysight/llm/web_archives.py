@@ -198,7 +198,8 @@ def read_archives(files: DataFrame) -> DataFrame:
                 columns = list(zip(*rows)) or [[]] * len(names)
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
-    return files.repartition("path").mapInArrow(
+    # The list is tiny, so only a given number of partitions keeps its files in tasks of their own.
+    return files.repartition(max(1, files.count())).mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string")
 
 

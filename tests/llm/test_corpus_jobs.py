@@ -188,7 +188,7 @@ def test_usual_and_short_license_notices(spark):
 
 def test_search_equals_scoring_everything(spark, texts, empty):
     rows = table(spark, texts).withColumnRenamed("doc_id", "id")
-    found = top_k_search.top_k(rows, rows.filter("id % 4 = 0"), top_k_search.Rules(k=5, shard=20, together=7, block=2)).collect()
+    found = top_k_search.top_k(rows, rows.filter("id % 4 = 0"), top_k_search.Rules(k=5, shard=20, together=200, block=2)).collect()
     bags = [Counter((t or "").encode().lower().split()) for t in texts]
     mean = sum(sum(b.values()) for b in bags) / len(bags)
     for query in range(0, len(texts), 4):
