@@ -68,17 +68,19 @@ class SubwordEncoder:
         self.merged: dict[str, list[int]] = {}
         self.ids, self.starts, self.used = np.empty(1 << 16, np.uint32), np.zeros(_TABLE + 1, np.int64), 0
 
-    def _merge(self, word: str) -> list[int]:
+    def _merge(self, word: str, keep: bool = True) -> list[int]:
         ids = self.merged.get(word)
         if ids is None:
             plain = word if word.isascii() else word.translate(self.names)
-            ids = self.merged[word] = [x.id for x in self.model.tokenize(plain)]
+            ids = [x.id for x in self.model.tokenize(plain)]
+            if keep:
+                self.merged[word] = ids
         return ids
 
     def _piece(self, piece: str) -> list[int]:
-        """Ids of a text without white space. A run of letters is one word."""
+        """Ids of a text without white space. A run of letters is one word, which the table of pieces holds already."""
         if piece.isalpha():
-            return self._merge(piece)
+            return self._merge(piece, keep=False)
         if piece[-1:] in (".", ",") and piece[:-1].isalpha():
             return self._merge(piece[:-1]) + self._merge(piece[-1])
         return [i for word in self.words.findall(piece) for i in self._merge(word)]
