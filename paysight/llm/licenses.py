@@ -7,7 +7,7 @@ of twice that length, so that every notice lies in one window as a whole. Window
 that share a minimum of any band with a template are compared with it exactly: the
 share of the template's runs that the window contains must reach ``Rules.percent``.
 Of licenses with much the same wording, such as two versions, the one that fits a
-place best counts. Templates that are shorter than a run are looked up whole.
+place best counts there; a short template never displaces a longer one. Templates that are shorter than a run are looked up whole.
 """
 
 from __future__ import annotations
@@ -117,8 +117,8 @@ def license_notices(docs: DataFrame, templates: DataFrame, rules: Rules = Rules(
 
     A row for each template that a document contains, with the best and then
     first window; ``first_word`` counts from 0. Case and punctuation don't
-    matter. Where templates of two licenses overlap, only the better contained one
-    counts. Null and empty texts contain nothing, templates without words are
+    matter. Where templates of two licenses overlap, one that is contained less, and
+    has no more runs there, doesn't count. Null and empty texts contain nothing, templates without words are
     ignored, repeated rows count once, and other columns are ignored.
     """
     words, run = _runs(F.col("text"), rules)
@@ -152,13 +152,17 @@ def license_notices(docs: DataFrame, templates: DataFrame, rules: Rules = Rules(
               .groupBy(*key, "template").agg(F.count_distinct("run").alias("n"), F.min("place").alias("first_word"),
                                                   F.max("place").alias("last")))
     found = shared.join(sizes, "template").filter(F.col("n") * 100 >= F.col("size") * rules.percent)
-    best = F.max(F.struct((F.col("n") / F.col("size")).alias("containment"), (-F.col("first_word")).alias("back"), "last"))
-    rows = found.groupBy("doc_id", "license", F.col("text").alias("template")).agg(best.alias("b")).select(
-        "doc_id", F.struct("license", "template", "b.containment", (-F.col("b.back")).cast("long").alias("first_word"), "b.last").alias("x"))
-    better = ("y.license <> x.license and y.containment > x.containment and y.first_word <= x.last and x.first_word <= y.last")
-    rows = rows.groupBy("doc_id").agg(F.collect_list("x").alias("xs")).select(
-        "doc_id", F.explode(F.expr(f"filter(xs, x -> not exists(xs, y -> {better}))")).alias("x"))
-    return rows.select("doc_id", "x.license", "x.template", "x.containment", "x.first_word").unionByName(
+    # Licenses compete for each place by themselves; notices that overlap share a stretch of some hundred words.
+    place = F.struct("license", F.col("text").alias("template"), "n", (F.col("n") / F.col("size")).alias("containment"), "first_word", "last")
+    stretches = found.select("doc_id", place.alias("x"), F.explode(F.expr("sequence(first_word div 512, last div 512)")).alias("stretch"))
+    better = ("y.license <> x.license and y.first_word <= x.last and x.first_word <= y.last"
+              " and y.containment > x.containment and y.n >= x.n")
+    judged = stretches.groupBy("doc_id", "stretch").agg(F.collect_set("x").alias("xs")).select("doc_id", F.explode(F.expr(
+        f"transform(xs, x -> struct(x, exists(xs, y -> {better}) as beaten))")).alias("j"))
+    places = judged.groupBy("doc_id", "j.x").agg(F.max("j.beaten").alias("beaten")).filter("not beaten")
+    rows = places.groupBy("doc_id", "x.license", "x.template").agg(
+        F.max(F.struct("x.containment", (-F.col("x.first_word")).alias("back"))).alias("best"))
+    return rows.select("doc_id", "license", "template", "best.containment", (-F.col("best.back")).cast("long").alias("first_word")).unionByName(
         _short_notices(docs, templates, rules))
 
 

@@ -373,3 +373,22 @@ def test_tagger_gradients():
             sides.append(model._gradients(ids, tags)[0])
         model.weights[name][place] = old
         assert slopes[name][place] == pytest.approx((sides[0] - sides[1]) / 0.02, abs=2e-3)
+
+
+def test_licenses_compete_for_each_place_alone(spark):
+    # Two licenses made up for the test, which differ in their last words.
+    draw = random.Random(9)
+    shared = prose(draw, 30)
+    one, two = f"{shared} first version of these terms", f"{shared} second edition of this text"
+    templates = spark.createDataFrame([("A", one), ("B", two)], "license string, text string")
+    texts = [two, f"{one} {prose(draw, 200)} {two}", f"{two} {prose(draw, 200)} {one}", one]
+    found = licenses.license_notices(table(spark, texts), templates).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(0, "B"), (1, "A"), (1, "B"), (2, "A"), (2, "B"), (3, "A")}
+
+
+def test_a_longer_license_with_a_typing_error_is_found_beside_its_beginning(spark):
+    words = prose(random.Random(10), 60).split()
+    templates = spark.createDataFrame([("short", " ".join(words[:12])), ("long", " ".join(words))], "license string, text string")
+    changed = [*words[:40], "changed", *words[41:]]
+    found = licenses.license_notices(table(spark, [" ".join(changed), " ".join(words[:12])]), templates).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(0, "long"), (0, "short"), (1, "short")}
