@@ -253,7 +253,7 @@ def encoded(docs: DataFrame, model: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder.at(model)
         for batch in batches:
-            for piece in slices(batch, "text", 4 << 20):
+            for piece in slices(batch, "text", 2 << 20):
                 ids, begins, ends, offsets = encoder.encode(piece["text"].to_pylist())
                 at = pa.array(offsets, pa.int32())
                 yield pa.record_batch([piece["doc_id"], *(pa.ListArray.from_arrays(at, pa.array(x, pa.int32()))
@@ -269,10 +269,12 @@ def decoded(pieces: DataFrame, model: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = PieceEncoder.at(model).whole
         for batch in batches:
-            sizes = pc.fill_null(batch["ids"].value_lengths(), 0).to_numpy(zero_copy_only=False)
-            cells = np.split(batch["ids"].flatten().to_numpy(), np.cumsum(sizes)[:-1]) if len(batch) else []
-            texts = [whole.decode(ids) if len(ids) else "" for ids in cells]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
+            for at in range(0, len(batch), 512):
+                piece = batch.slice(at, 512)
+                sizes = pc.fill_null(piece["ids"].value_lengths(), 0).to_numpy(zero_copy_only=False)
+                cells = np.split(piece["ids"].flatten().to_numpy(), np.cumsum(sizes)[:-1])
+                texts = [whole.decode(ids) if len(ids) else "" for ids in cells]
+                yield piece.append_column("text", pa.array(texts, pa.string()))
 
     return pieces.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
