@@ -29,11 +29,18 @@ def with_running(df: DataFrame, key: str, time_col: str, order: Sequence[str],
     ``order`` is a number and makes the order unique. Rows with a NULL key are
     kept and only see rows of their own slot.
     """
-    totals, latest = dict(totals or {}), dict(latest or {})
     rows = in_slots(df, time_col, order[-1], slot_micros)
+    return running_in_slots(rows, key, ["_t", *order], totals, latest).drop("_t", "_slot")
+
+
+def running_in_slots(rows: DataFrame, key: str, order: Sequence[str], totals: Mapping[str, Column] | None = None,
+                     latest: Mapping[str, Column] | None = None) -> DataFrame:
+    """As :func:`with_running`, for rows in the order of ``order`` whose column ``_slot`` never falls along it."""
+    columns = rows.columns
+    totals, latest = dict(totals or {}), dict(latest or {})
     for name, value in (totals | latest).items():
         rows = rows.withColumn(f"_of_{name}", value)
-    place = [F.col("_t"), *map(F.col, order)]
+    place = [*map(F.col, order)]
     inside = Window.partitionBy(key, "_slot").orderBy(*place)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
@@ -55,7 +62,7 @@ def with_running(df: DataFrame, key: str, time_col: str, order: Sequence[str],
     both = rows.join(carried, [key, "_slot"], "left")
     zero = F.lit(0)
     return both.select(
-        *df.columns,
+        *columns,
         *(F.when(F.coalesce(name, f"_from_{name}").isNotNull(),
                  F.coalesce(name, zero) + F.coalesce(f"_from_{name}", zero)).alias(name) for name in totals),
         *(F.coalesce(name, f"_from_{name}").alias(name) for name in latest))
