@@ -17,11 +17,11 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysight.session import ensure_checkpoint_dir
@@ -64,6 +64,27 @@ def _pipeline(spec: FeatureSpec, seed: int, learner: str = "logistic") -> Pipeli
     return Pipeline(stages=[assembler, scaler, model])
 
 
+def _save(model: PipelineModel, spec: FeatureSpec, path: str, spark: SparkSession) -> None:
+    model.write().overwrite().save(f"{path}/model")
+    spark.createDataFrame([(json.dumps(spec.names()),)], "features string").write.mode("overwrite").json(f"{path}/features")
+
+
+def later_scores(past: DataFrame, now: DataFrame, key: str, spec: FeatureSpec, out: str, model_path: str,
+                 seed: int = 17, learner: str = "logistic") -> DataFrame:
+    """``(key, out)`` for every row of ``now``: probabilities of a model learned from ``past``.
+
+    ``past`` has a ``label`` column (1 or 0) and, as ``now``, the feature columns of
+    ``spec``. The model, its feature list and the scores are saved under ``model_path``.
+    """
+    ensure_checkpoint_dir(past.sparkSession)
+    labelled = spec.expand(past).select(F.col("label").cast("double").alias("label"), *spec.names()).checkpoint()
+    model = _pipeline(spec, seed, learner).fit(labelled)
+    _save(model, spec, model_path, past.sparkSession)
+    scored = model.transform(spec.expand(now)).select(key, vector_to_array(F.col("probability"))[1].alias(out))
+    scored.write.mode("overwrite").parquet(f"{model_path}/scores")
+    return past.sparkSession.read.parquet(f"{model_path}/scores")
+
+
 def out_of_fold_scores(rows: DataFrame, key: str, spec: FeatureSpec, out: str,
                        folds: int = 5, seed: int = 17, model_path: str | None = None,
                        learner: str = "logistic") -> DataFrame:
@@ -80,9 +101,7 @@ def out_of_fold_scores(rows: DataFrame, key: str, spec: FeatureSpec, out: str,
     labelled = data.filter(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double"))
     full = _pipeline(spec, seed, learner).fit(labelled)
     if model_path:
-        full.write().overwrite().save(f"{model_path}/model")
-        rows.sparkSession.createDataFrame([(json.dumps(spec.names()),)], "features string") \
-            .write.mode("overwrite").json(f"{model_path}/features")
+        _save(full, spec, model_path, rows.sparkSession)
     prob = vector_to_array(F.col("probability"))[1]
     parts = [full.transform(data.filter(F.col("label").isNull())).select(key, prob.alias(out))]
     for k in range(folds):
