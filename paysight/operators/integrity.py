@@ -18,19 +18,20 @@ def primary_key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
     """Key values occurring in more than one row, and the NULL key if present.
 
     Rows are counted as read, so exact repeats count. ``identical`` tells
-    whether all rows of a duplicate key are equal in every column. Distinct
-    rows are grouped first (partial aggregation merges repeats map-side).
+    whether all rows of a duplicate key are equal in every column. Rows are
+    compared by 128 bits of hash, so only keys and hashes are shuffled.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = versions.groupBy(key).agg(F.sum("_n").alias("occurrences"),
-                                        F.count(F.lit(1)).alias("_versions"))
+    # Hashing passes over NULLs, so their places are hashed too.
+    values = [*map(F.col, df.columns), *(F.col(c).isNull() for c in df.columns)]
+    content = F.struct(F.xxhash64(*values), F.xxhash64(F.lit(1), *values))
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"), F.min(content).alias("_least"), F.max(content).alias("_most"))
     bad = per_key.filter(F.col(key).isNull() | (F.col("occurrences") > 1))
     return bad.select(
         F.lit(table).alias("table_name"),
         F.col(key).cast("bigint").alias("key_value"),
         F.when(F.col(key).isNull(), F.lit("null")).otherwise(F.lit("duplicate")).alias("problem"),
         F.col("occurrences").cast("bigint").alias("occurrences"),
-        F.when(F.col(key).isNotNull(), F.col("_versions") == 1).alias("identical"))
+        F.when(F.col(key).isNotNull(), F.col("_least") == F.col("_most")).alias("identical"))
 
 
 def foreign_key_violations(child: DataFrame, child_table: str, column: str,

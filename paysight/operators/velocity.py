@@ -14,7 +14,9 @@ only running totals:
   key ``> t``; so count = own running count + copies in slot - copies up to
   ``t``, and the same for the sum;
 * the wallet's whole-history and strictly-earlier totals come from a small
-  per-(wallet, slot) aggregate with a running window over slots.
+  per-(wallet, slot) aggregate with a running window over slots;
+* payments without a time are cut into slots by their ids, and what they count
+  comes from the same aggregate.
 
 Every window frame is a running frame (unbounded preceding), which Spark
 evaluates in one pass, and no task sees more than two hours of one wallet.
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysight.functions.bands import label_at_least, ladder, points_above
-from paysight.functions.timeops import epoch_micros, time_bucket
+from paysight.operators.sequence import in_slots
 from paysight.rules import VelocityRules
 
 
@@ -47,9 +49,8 @@ def velocity_features(payments: DataFrame, window_micros: int = 3_600_000_000,
       strictly earlier than ``t`` (NULL for NULL times).
     """
     h = int(window_micros)
-    base = payments.select("transaction_id", "sender_wallet_id", "amount", "transaction_date",
-                           *carry, epoch_micros(F.col("transaction_date")).alias("_t"))
-    base = base.withColumn("_slot", time_bucket("_t", h))
+    base = in_slots(payments.select("transaction_id", "sender_wallet_id", "amount", "transaction_date", *carry),
+                    "transaction_date", "transaction_id", h)
 
     # Role 0: the payment in its own slot. Role 1: its shifted copy in the next slot.
     roles = F.when(F.col("_t").isNull(), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
@@ -109,13 +110,17 @@ def velocity_features(payments: DataFrame, window_micros: int = 3_600_000_000,
 
     # Per (wallet, slot) totals: at most one row per wallet and hour.
     slots = (unique.filter(F.col("_role") == 0).groupBy("sender_wallet_id", "_slot")
-             .agg(F.sum("amount").alias("_slot_s"), F.count("amount").alias("_slot_c")))
+             .agg(F.sum("amount").alias("_slot_s"), F.count("amount").alias("_slot_c"),
+                  F.count_if(F.col("_t").isNull()).alias("_slot_untimed"),
+                  F.sum(F.when(F.col("_t").isNull(), F.col("amount"))).alias("_slot_untimed_s")))
     by_wallet = Window.partitionBy("sender_wallet_id")
     earlier_slots = by_wallet.orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     slots = slots.select(
         "sender_wallet_id", "_slot",
         F.sum("_slot_s").over(by_wallet).alias("wallet_amount_sum"),
         F.sum("_slot_c").over(by_wallet).alias("wallet_amount_count"),
+        F.sum("_slot_untimed").over(by_wallet).alias("_untimed"),
+        F.sum("_slot_untimed_s").over(by_wallet).alias("_untimed_s"),
         F.coalesce(F.sum("_slot_s").over(earlier_slots), zero).alias("_prev_s"),
         F.coalesce(F.sum("_slot_c").over(earlier_slots), zero).alias("_prev_c"),
     )
@@ -124,7 +129,8 @@ def velocity_features(payments: DataFrame, window_micros: int = 3_600_000_000,
     has_time = F.col("_t").isNotNull()
     return out.select(
         "transaction_id", "sender_wallet_id", *carry, "amount", "transaction_date",
-        "transactions_last_hour", "amount_last_hour",
+        F.when(has_time, F.col("transactions_last_hour")).otherwise(F.col("_untimed")).alias("transactions_last_hour"),
+        F.when(has_time, F.col("amount_last_hour")).otherwise(F.col("_untimed_s")).cast("decimal(25,2)").alias("amount_last_hour"),
         F.col("wallet_amount_sum").cast("decimal(25,2)").alias("wallet_amount_sum"),
         F.col("wallet_amount_count").cast("bigint").alias("wallet_amount_count"),
         F.when(has_time, F.col("_prev_s") + F.col("_own_s_before")).cast("decimal(25,2)")

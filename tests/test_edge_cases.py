@@ -7,6 +7,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from paysight.operators.velocity import velocity_features
 from paysight.plans import corridors, engagement, fraud, lending, value
 from paysight.rules import EngagementRules, RevenueRules
 from paysight.sources import schemas
@@ -180,3 +181,12 @@ def test_zero_corridor_volume_fails_unless_switched(spark):
         corridors.payment_corridors(t).collect()
     r = corridors.payment_corridors(t, CorridorRules(on_zero="null")).collect()[0]
     assert r.fx_revenue_rate_pct is None
+
+
+def test_untimed_payments_of_far_apart_ids_count_together(spark):
+    rows = [(1, 7, D("2.00"), None), (5_000_000, 7, None, None), (9_000_000, 7, D("3.00"), None), (9_000_000, 7, D("3.00"), None),
+            (2, 7, D("10.00"), dt.datetime(2024, 1, 1)), (3, 8, None, None)]
+    found = velocity_features(spark.createDataFrame(
+        rows, "transaction_id long, sender_wallet_id long, amount decimal(15,2), transaction_date timestamp_ntz"))
+    assert {r.transaction_id: (r.transactions_last_hour, r.amount_last_hour, r.wallet_amount_count) for r in found.collect()} == {
+        1: (3, D("5.00"), 3), 5_000_000: (3, D("5.00"), 3), 9_000_000: (3, D("5.00"), 3), 2: (1, D("10.00"), 3), 3: (1, None, 0)}

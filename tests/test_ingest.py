@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from paysight.operators import integrity
 from paysight.plans import ingest, reference_sql
 from paysight.sources.schemas import TRANSACTIONS
 from tests.sqlcheck import assert_same_rows
@@ -32,3 +33,10 @@ def test_forms_without_the_active_column_are_active(spark, sf0001, scratch):
     forms.write.parquet(f"{scratch}/user_intake.parquet")
     conformed = ingest.run_conform_user_intake(spark, scratch)
     assert conformed.count() == forms.count() and conformed.filter("not is_active").count() == 0
+
+
+def test_rows_that_differ_only_in_the_place_of_a_null_are_not_identical(spark):
+    rows = spark.createDataFrame([(1, "x", None), (1, None, "x"), (2, "x", None), (2, "x", None), (3, None, None), (None, "y", "y")],
+                                 "id long, a string, b string")
+    found = {r.key_value: (r.problem, r.occurrences, r.identical) for r in integrity.primary_key_violations(rows, "t", "id").collect()}
+    assert found == {1: ("duplicate", 2, False), 2: ("duplicate", 2, True), None: ("null", 1, None)}
