@@ -27,9 +27,8 @@ def test_lapses_of_the_next_month(spark, scratch, size):
     both = scored.join(truth, "user_id").cache()
     assert scored.count() == users.count() == both.count()
     assert both.filter("lapse_probability between 0 and 1").count() == both.count()
-    mean, share, lapsed = both.agg(F.avg("lapse_probability"), F.avg("label"), F.sum("label")).first()
+    mean, share = both.agg(F.avg("lapse_probability"), F.avg("label")).first()
     auc = roc_auc(both, "lapse_probability")
-    print(size, auc, mean, share, lapsed)
     assert auc >= 0.78 and abs(mean - share) <= 0.05
 
 
