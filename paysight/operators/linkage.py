@@ -69,7 +69,9 @@ def matching_records(people: DataFrame) -> DataFrame:
              .select("shared", "name", "id", F.explode(remainders("name")).alias("_rest"))
              .select("name", "id", F.xxhash64("shared", "_rest").alias("_key"), "shared"))
     one, two = (parts.select("_key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "name", "shared"))) for side in "ab")
-    near = one.join(two, "_key").filter(
+    # The remainders are about a hundred times the names, which size estimates don't see: without the
+    # hint a side that looks small would be sent whole to every task.
+    near = one.join(two.hint("merge"), "_key").filter(
         (F.col("shared_a") == F.col("shared_b")) & (F.col("name_a") < F.col("name_b"))
         & (F.levenshtein("name_a", "name_b", TYPING_ERRORS) >= 0))
     return links.unionByName(near.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))).distinct()

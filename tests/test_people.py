@@ -6,6 +6,7 @@ import datetime as dt
 import random
 import re
 
+from paysight.operators.linkage import matching_records
 from paysight.plans import people
 from paysight.plans.people import likely_same_person
 from paysight.sources import schemas
@@ -63,3 +64,14 @@ def test_groups_of_made_up_people(spark):
 def test_groups_of_the_tables(spark, sf0001):
     users, forms = read_table(spark, sf0001, "users"), conform_user_intake(read_table(spark, sf0001, "user_intake"))
     assert found_groups(people.run_likely_same_person(spark, sf0001)) == plain_groups(users.collect(), forms.collect())
+
+
+def test_shortened_names_are_not_sent_to_every_task(spark):
+    # These people are made up for the test.
+    rows = [(1, "ada miller", "ada@example.org", "1", dt.date(1990, 1, 1)), (2, "ada miler", "am@example.org", "2", dt.date(1990, 1, 1))]
+    people = spark.createDataFrame(rows, "id bigint, username string, email string, phone_number string, date_of_birth date")
+    links = matching_records(people)
+    assert [tuple(r) for r in links.collect()] in ([(1, 2)], [(2, 1)])
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "levenshtein" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins), joins
