@@ -14,6 +14,7 @@ round. The loop runs on the driver only to test for convergence.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,11 @@ def both_directions(edges: DataFrame, *more: str) -> DataFrame:
             .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), *more)))
 
 
+def kept_arcs(edges: DataFrame) -> DataFrame:
+    """``(src, dst, weight)`` in both directions, kept on disk by ``src`` until unpersisted, so that joins on it don't shuffle them."""
+    return both_directions(edges, "weight").repartition("src").persist(StorageLevel.DISK_ONLY)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component_id)`` for every node with an edge; the id is the smallest node of its component.
 
@@ -129,7 +135,15 @@ def influence(edges: DataFrame, seeds: DataFrame, follow: float = 0.85, toleranc
     value changes by more than ``tolerance`` of itself.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    arcs = both_directions(edges, "weight").checkpoint()
+    arcs = kept_arcs(edges.checkpoint())
+    try:
+        return _settled(arcs, seeds, follow, tolerance)
+    finally:
+        arcs.unpersist()
+
+
+def _settled(arcs: DataFrame, seeds: DataFrame, follow: float, tolerance: float) -> DataFrame:
+    """The steps of :func:`influence` over ``arcs(src, dst, weight)`` in both directions."""
     nodes = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("weight"))
     starts = nodes.join(seeds.select(F.col("user_id").alias("node")).distinct(), "node", "left_semi").select(
         "node", F.lit(1 - follow).alias("start"))

@@ -8,8 +8,8 @@ from collections import Counter, defaultdict, deque
 import numpy as np
 import pytest
 
-from paysight.operators.graph import (component_sizes, connected_components, hops_from_seeds, influence, triangles,
-                                      user_pairs)
+from paysight.operators.graph import (component_sizes, connected_components, hops_from_seeds, influence, kept_arcs,
+                                      triangles, user_pairs)
 from paysight.plans import network
 from paysight.sources.tables import open_tables
 
@@ -140,6 +140,18 @@ def test_influence_matches_the_linear_equations(spark):
     assert none.count() == 0
 
 
+def test_joins_leave_the_arcs_in_place(spark):
+    arcs = kept_arcs(spark.createDataFrame([(1, 2, 1), (2, 3, 1)], "a long, b long, weight long"))
+    try:
+        assert arcs.count() == 4
+        joined = arcs.join(spark.createDataFrame([(1,), (2,)], "src long").hint("merge"), "src")
+        assert sorted(joined.collect()) == [(1, 2, 1), (2, 1, 1), (2, 3, 1)]
+        # Only the other side is shuffled.
+        assert joined._jdf.queryExecution().executedPlan().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1
+    finally:
+        arcs.unpersist()
+
+
 def test_influence_and_triangles_of_the_tables(spark, sf0001):
     t = open_tables(spark, sf0001)
     edges = Counter((r.a, r.b) for r in user_pairs(t.transactions, t.wallets, t.users).collect())
