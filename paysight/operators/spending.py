@@ -33,10 +33,12 @@ def stretches(entries: DataFrame) -> DataFrame:
     ``entries`` has ``account``, ``transaction_id``, ``transaction_date`` and ``amount``, above zero for
     money received and below for money sent. Entries that spend no received money are left out.
     """
-    rows = in_slots(entries, "transaction_date", "transaction_id")
+    # Rows and slots need the same columns and filters below, so that one shuffle can serve both. No slot is NULL.
+    rows = (in_slots(entries, "transaction_date", "transaction_id").drop("_t")
+            .filter("account is not null and _slot is not null").repartition("account", "_slot"))
     zero = F.lit(0).cast(SUM)
     arrived = F.greatest(F.col("amount").cast(SUM), zero)
-    inside = Window.partitionBy("account", "_slot").orderBy("_t", "transaction_id")
+    inside = Window.partitionBy("account", "_slot").orderBy("transaction_date", "transaction_id")
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
     rows = (rows.withColumn("_net", F.sum("amount").over(upto).cast(SUM))
@@ -66,11 +68,22 @@ def funding(entries: DataFrame) -> DataFrame:
 
     ``entries`` is as for :func:`stretches`.
     """
-    spans = stretches(entries).withColumn("_spends", (F.col("amount") < 0).cast("int"))
+    return funding_of(placed_stretches(entries))
+
+
+def placed_stretches(entries: DataFrame) -> DataFrame:
+    """:func:`stretches` of ``entries``, each in the partition of its ``_slot`` of the line."""
+    slot = F.expr(f"begins div {SLOT_LENGTH}")
+    return stretches(entries).withColumn("_slot", slot).repartition("account", "_slot")
+
+
+def funding_of(spans: DataFrame) -> DataFrame:
+    """As :func:`funding`, from :func:`placed_stretches`, which are read twice and so worth keeping meanwhile."""
+    spans = spans.withColumn("_spends", (F.col("amount") < 0).cast("int"))
     side = F.struct(F.col("transaction_id").alias("id"), F.col("transaction_date").alias("at"), "ends")
     is_receipt = F.col("_spends") == 0
     line = running_in_slots(
-        spans.withColumn("_slot", F.expr(f"begins div {SLOT_LENGTH}")), "account", ["begins", "_spends"],
+        spans, "account", ["begins", "_spends"],
         latest={"_receipt": F.when(is_receipt, side), "_payment": F.when(~is_receipt, side)})
     line = (line.withColumn("_receipt", F.when(is_receipt, side).otherwise(F.col("_receipt")))
             .withColumn("_payment", F.when(is_receipt, F.col("_payment")).otherwise(side)))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysight.functions.exact import round_div, scaled
 from paysight.operators.payments import completed
-from paysight.operators.spending import funding
+from paysight.operators.spending import funding_of, placed_stretches
 from paysight.session import run_folder
 from paysight.sources.tables import read_table
 
@@ -36,7 +37,11 @@ def mule_wallets(tx: DataFrame, funding_path: str, hours: int = 24) -> DataFrame
     payment is written to ``funding_path``, for investigators to follow.
     """
     entries = account_entries(tx)
-    funding(entries).select("account.*", "received_id", "received_at", "spent_id", "spent_at", "amount").write.parquet(funding_path)
+    spans = placed_stretches(entries).persist(StorageLevel.DISK_ONLY)
+    try:
+        funding_of(spans).select("account.*", "received_id", "received_at", "spent_id", "spent_at", "amount").write.parquet(funding_path)
+    finally:
+        spans.unpersist()
     spent = tx.sparkSession.read.parquet(funding_path)
     fast = F.col("spent_at") <= F.col("received_at") + F.make_dt_interval(hours=F.lit(hours))
     passed = spent.groupBy("wallet_id", "currency").agg(

@@ -54,6 +54,16 @@ def test_funding_of_random_payments(spark, monkeypatch, slot_length):
     assert {(r.account, r.received_id, r.spent_id): (r.amount, r.spent_at - r.received_at <= DAY) for r in found} == plain_funding(rows)
 
 
+def test_stretches_order_the_entries_once(spark):
+    entries = spark.range(50).selectExpr("id % 3 account", "id transaction_id", "if(id < 99, timestamp_ntz'2024-01-01', null) transaction_date",
+                                         "cast(if(id % 2 = 0, 5, -3) as decimal(15,2)) amount")
+    found = spending.stretches(entries)
+    # Payment 1 leaves an account that has received nothing yet.
+    assert {r.transaction_id for r in found.collect()} == set(range(50)) - {1}
+    # The rows and the totals of their slots come from the same shuffle.
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_report_equals_a_plain_queue(spark, sf001, scratch):
     tx = read_table(spark, sf001, "wallet_transactions")
     entries, received = [], Counter()
