@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-_TABLE = 1 << 20
+_TABLE = 1 << 19
 _UNUSUAL = regex.compile(r"[^\t-\r\x20-\x7E\xA1-ɏ]|<\|")
 
 
@@ -67,6 +67,20 @@ class SubwordEncoder:
         self.places: dict[str, int] = {}
         self.merged: dict[str, list[int]] = {}
         self.ids, self.starts, self.used = np.empty(1 << 16, np.uint32), np.zeros(_TABLE + 1, np.int64), 0
+        self.uses = np.zeros(_TABLE, np.int64)
+
+    def _forget_rare(self) -> None:
+        """Keep the half of the table that texts used most, so that words seen once don't push out the others."""
+        kept = np.sort(np.argsort(-self.uses[:len(self.places)], kind="stable")[:_TABLE // 2])
+        names, old, starts, uses = list(self.places), self.ids, self.starts, self.uses
+        self._clear()
+        sizes = starts[kept + 1] - starts[kept]
+        ends = np.cumsum(sizes)
+        ids = old[np.arange(sizes.sum()) + np.repeat(starts[kept] - ends + sizes, sizes)]
+        self.ids, self.used = np.concatenate([ids, self.ids]), len(ids)
+        self.starts[1:len(kept) + 1] = ends
+        self.uses[:len(kept)] = uses[kept] // 2
+        self.places = {names[k]: place for place, k in enumerate(kept.tolist())}
 
     def _merge(self, word: str, keep: bool = True) -> list[int]:
         ids = self.merged.get(word)
@@ -94,6 +108,9 @@ class SubwordEncoder:
                 self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
             self.ids[self.used:ends[-1]] = list(itertools.chain.from_iterable(found))
             known = len(self.places)
+            while known + len(some) >= len(self.starts):  # one call's texts can have more pieces than the table
+                self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
+                self.uses = np.concatenate([self.uses, np.zeros_like(self.starts)])
             self.starts[known + 1:known + 1 + len(some)] = ends
             self.used = int(ends[-1])
             self.places.update(zip(some, range(known, known + len(some))))
@@ -106,10 +123,11 @@ class SubwordEncoder:
         distinct = set(pieces)
         new = distinct.difference(self.places)
         if len(self.places) + len(new) > _TABLE:
-            self._clear()
-            new = distinct
+            self._forget_rare()
+            new = distinct.difference(self.places)
         self._learn(sorted(new))
         at = np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces))
+        self.uses[:len(self.places)] += np.bincount(at, minlength=len(self.places))
         sizes = self.starts[at + 1] - self.starts[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], sizes)]

@@ -12,12 +12,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from paysight.llm import (decontamination, licenses, mixing, near_duplicates, personal_data, quality, text_scores,
-                          token_files, top_k_search, web_archives)
+                          subwords, token_files, top_k_search, web_archives)
 from paysight.llm.attention_model import AttentionModel
 from paysight.llm.char_tagger import CharTagger
 from paysight.llm.components import connected_components
@@ -392,3 +393,17 @@ def test_a_longer_license_with_a_typing_error_is_found_beside_its_beginning(spar
     changed = [*words[:40], "changed", *words[41:]]
     found = licenses.license_notices(table(spark, [" ".join(changed), " ".join(words[:12])]), templates).collect()
     assert {(r.doc_id, r.license) for r in found} == {(0, "long"), (0, "short"), (1, "short")}
+
+
+def test_subword_table_keeps_frequent_words_and_stays_small(monkeypatch):
+    monkeypatch.setattr(subwords, "_TABLE", 256)
+    encoder, whole = SubwordEncoder(token_files.vocabulary_path()), Tokenizer.from_file(token_files.vocabulary_path())
+    learned, piece = Counter(), encoder._piece
+    monkeypatch.setattr(encoder, "_piece", lambda x: learned.update([x]) or piece(x))
+    for k in range(40):
+        texts = [f"the payment of user{k}x{n}, was sent" for n in range(60)]
+        ids, at = encoder.encode(pa.array(texts))
+        for text, a, b in zip(texts, at, at[1:]):
+            assert ids[a:b].tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert len(encoder.places) <= 256
+    assert learned["payment"] == 1 and len(learned) > 2400
