@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -407,3 +408,14 @@ def test_subword_table_keeps_frequent_words_and_stays_small(monkeypatch):
             assert ids[a:b].tolist() == whole.encode(text, add_special_tokens=False).ids
         assert len(encoder.places) <= 256
     assert learned["payment"] == 1 and len(learned) > 2400
+
+
+def test_index_of_a_shard_takes_little_memory():
+    draw = random.Random(3)
+    texts = pa.array([" ".join(f"w{draw.randrange(3000)}" for _ in range(400)) for _ in range(6000)])
+    tracemalloc.start()
+    index = top_k_search.ShardIndex.build(np.arange(6000), texts, 400.0, top_k_search.Rules())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert index.frequencies().sum() == len(index.docs)
+    assert peak < 12 * texts.nbytes
