@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysight.operators.payments import one_per_transaction, wallet_owners
-from paysight.operators.peaks import busiest_hours
+from paysight.operators.payments import wallet_owners
+from paysight.operators.peaks import peaks_and_totals
 from paysight.sources.tables import Tables, open_tables
 
 
@@ -17,15 +17,13 @@ def shared_address_peaks(t: Tables) -> DataFrame:
     sending wallet. Addresses are compared as they stand.
     """
     tx = t.transactions.filter("ip_address is not null and transaction_date is not null")
-    pays = one_per_transaction(tx.select("transaction_id", "sender_wallet_id", "ip_address", "transaction_date"))
+    pays = tx.select("transaction_id", "sender_wallet_id", "ip_address", "transaction_date")
     owners = wallet_owners(t.wallets, t.users).withColumnRenamed("wallet_id", "sender_wallet_id")
     events = pays.join(owners, "sender_wallet_id").select("ip_address", "user_id", F.col("transaction_id").alias("id"),
                                                           F.col("transaction_date").alias("at"))
-    totals = (events.groupBy("ip_address", "user_id").agg(F.count(F.lit(1)).alias("_n"))
-              .groupBy("ip_address").agg(F.count(F.lit(1)).alias("total_users"), F.sum("_n").alias("total_payments")))
-    return busiest_hours(events, "ip_address", "user_id").join(totals, "ip_address").select(
+    return peaks_and_totals(events, "ip_address", "user_id").select(
         "ip_address", F.col("peak_members").alias("peak_users"), "peak_start", F.col("peak_events").alias("peak_payments"),
-        "total_users", "total_payments")
+        F.col("total_members").alias("total_users"), F.col("total_events").alias("total_payments"))
 
 
 def run_shared_address_peaks(spark: SparkSession, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from paysight.operators.peaks import busiest_hours
+from paysight.operators.peaks import busiest_hours, peaks_and_totals
 from paysight.plans import addresses, reference_sql, safeguarding
 from tests.sqlcheck import assert_same_rows
 
@@ -34,3 +34,13 @@ def test_busiest_hours_of_random_events(spark):
         members, start, events = min(hours)
         wanted.add((place, -members, start, events))
     assert {tuple(r) for r in found} == wanted
+
+
+def test_peaks_and_totals_take_each_event_through_few_shuffles(spark):
+    at = dt.datetime(2024, 1, 1)
+    rows = [("a", 1, 1, at), ("a", 1, 1, at), ("a", 2, 2, at + dt.timedelta(hours=1)), ("a", 3, 3, at + dt.timedelta(hours=3))]
+    found = peaks_and_totals(spark.createDataFrame(rows, "place string, who long, id long, at timestamp_ntz"), "place", "who")
+    # The repeated row counts once.
+    assert [tuple(r) for r in found.collect()] == [("a", 2, at, 2, 3, 3)]
+    first_plan = found._jdf.queryExecution().executedPlan().toString().rpartition("Initial Plan")[2]
+    assert first_plan.count("Exchange hashpartitioning") == 3 and "Join" not in first_plan
