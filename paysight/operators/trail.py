@@ -15,10 +15,11 @@ So a busy wallet is spread over as many tasks as it has active hours.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysight.functions.timeops import MICROS_PER_HOUR, time_bucket
+from paysight.functions.timeops import MICROS_PER_DAY, MICROS_PER_HOUR, time_bucket
 from paysight.session import ensure_checkpoint_dir
 
 
@@ -52,16 +53,27 @@ def money_trail(payments: DataFrame, sources: DataFrame, days: int = 30) -> Data
     ensure_checkpoint_dir(payments.sparkSession)
     marked = payments.join(sources.select("transaction_id", F.col("transaction_id").alias("source")).distinct(),
                            "transaction_id", "left").checkpoint()
-    reached = None
-    hops = 0
-    while True:
-        front = marked.filter("source is not null")
-        if front.isEmpty():
-            return reached if reached is not None else front.select("transaction_id", F.lit(0).alias("hops"), "source")
-        found = front.select("transaction_id", F.lit(hops).alias("hops"), "source")
-        reached = found if reached is None else reached.unionByName(found)
-        left = marked.filter("source is null and sender_wallet_id is not null").drop("source")
+    # Kept by sender, so that the steps neither shuffle nor rewrite the payments that the trail doesn't touch.
+    others = (marked.filter("source is null and sender_wallet_id is not null")
+              .select("transaction_id", F.col("sender_wallet_id").alias("wallet"), "receiver_wallet_id", "t")
+              .repartition("wallet").persist(StorageLevel.DISK_ONLY))
+    try:
+        return _followed(marked.filter("source is not null"), others, days)
+    finally:
+        others.unpersist()
+
+
+def _followed(front: DataFrame, others: DataFrame, days: int) -> DataFrame:
+    """The steps of :func:`money_trail` from the payments ``front`` through ``others``."""
+    front = front.select("transaction_id", "receiver_wallet_id", "t", "source")
+    reached, hops = front.select("transaction_id", F.lit(0).alias("hops"), "source"), 0
+    while not front.isEmpty():
         arrivals = front.filter("receiver_wallet_id is not null").select(F.col("receiver_wallet_id").alias("wallet"), "t", "source")
-        marked = (first_sources(left.withColumnRenamed("sender_wallet_id", "wallet"), arrivals, days)
-                  .withColumnRenamed("wallet", "sender_wallet_id").checkpoint())
+        times = arrivals.groupBy("wallet").agg(F.min("t").alias("_from"), (F.max("t") + days * MICROS_PER_DAY).alias("_to"))
+        # Only what leaves these wallets in time can follow. The hint spares sorting all the others.
+        near = others.join(times.hint("shuffle_hash"), "wallet").filter("t > _from and t <= _to").drop("_from", "_to").checkpoint()
+        front = (first_sources(near, arrivals, days).filter("source is not null").drop("wallet")
+                 .join(reached.select("transaction_id"), "transaction_id", "left_anti").checkpoint())
         hops += 1
+        reached = reached.unionByName(front.select("transaction_id", F.lit(hops).alias("hops"), "source"))
+    return reached

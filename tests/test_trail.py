@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 from paysight.functions.timeops import MICROS_PER_DAY, MICROS_PER_HOUR
+from paysight.operators import trail
 from paysight.operators.trail import money_trail
 from paysight.plans import network
 from paysight.sources.tables import open_tables
@@ -53,3 +54,20 @@ def test_trail_of_confirmed_fraud(spark, sf001):
     confirmed = {r.transaction_id for r in t.fraud_flags.filter("investigation_status = 'Confirmed_Fraud'").collect()}
     found = network.fraud_money_trail(t).collect()
     assert {r.transaction_id: (r.hops, r.source_transaction_id) for r in found} == plain_trail(rows, confirmed)
+
+
+def test_steps_leave_out_payments_the_trail_cannot_touch(spark, monkeypatch):
+    # A chain 0 -> 1 -> 2 -> 3, and many payments between other wallets or from these ones too early or too late.
+    chain = [(k, k, k + 1, (k + 1) * MICROS_PER_HOUR) for k in range(3)]
+    others = [(100 + k, 50 + k % 7, 60, k * MICROS_PER_HOUR) for k in range(200)] + [(400, 1, 9, 0), (401, 2, 9, 99 * MICROS_PER_DAY)]
+    payments = spark.createDataFrame(chain + others, "transaction_id long, sender_wallet_id long, receiver_wallet_id long, t long")
+    looked_at = []
+
+    def counted(departures, arrivals, days, find=trail.first_sources):
+        looked_at.append(departures.count())
+        return find(departures, arrivals, days)
+
+    monkeypatch.setattr(trail, "first_sources", counted)
+    found = money_trail(payments, spark.createDataFrame([(0,)], "transaction_id long"))
+    assert {tuple(r) for r in found.collect()} == {(0, 0, 0), (1, 1, 0), (2, 2, 0)}
+    assert looked_at == [1, 1, 0]
