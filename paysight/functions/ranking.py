@@ -96,9 +96,11 @@ def with_row_number(df: DataFrame, keys: Sequence[SortKey], out: str = "row_numb
                     start: int = 1, slices: int | None = None) -> DataFrame:
     """``df`` plus consecutive numbers from ``start`` in the order of ``keys``.
 
-    The keys must be unique (add a unique tie-breaker otherwise).
+    The keys must be unique (add a unique tie-breaker otherwise). ``df`` is
+    checkpointed first, since it is read for its keys and again for the rows.
     """
-    ranked = with_rank(df, keys, out, slices)
+    ensure_checkpoint_dir(df.sparkSession)
+    ranked = with_rank(df.checkpoint(), keys, out, slices)
     if start == 1:
         return ranked
     return ranked.withColumn(out, (F.col(out) + F.lit(start - 1)).cast("bigint"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,3 +85,14 @@ def test_row_numbers_do_not_depend_on_reused_exchanges(spark):
         assert rows.agg(F.count_distinct("n"), F.min("n"), F.max("n")).first() == (1_000_000, 1, 1_000_000)
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_row_numbers_read_their_rows_once(spark, scratch):
+    def marked(batches):
+        for batch in batches:
+            open(f"{scratch}/{uuid.uuid4().hex}", "w").close()
+            yield batch
+
+    rows = with_row_number(spark.range(0, 90, 1, 1).mapInArrow(marked, "id long"), [SortKey("id", descending=True)], "n")
+    assert {tuple(r) for r in rows.collect()} == {(k, 90 - k) for k in range(90)}
+    assert len(os.listdir(scratch)) == 1
