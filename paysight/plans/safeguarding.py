@@ -24,8 +24,9 @@ def wallet_moves(wallets: DataFrame, tx: DataFrame, rates: DataFrame, first: dt.
     pays = completed(tx, "sender_wallet_id", "receiver_wallet_id", "transaction_date", "currency", "amount").filter(
         day.between(F.lit(first), F.lit(last)) & F.col("amount").isNotNull())
     own = ["transaction_id", "transaction_date", "currency", "amount"]
-    sides = (pays.select(F.col("sender_wallet_id").alias("wallet_id"), F.lit(-1).alias("_sign"), *own)
-             .unionByName(pays.select(F.col("receiver_wallet_id").alias("wallet_id"), F.lit(1).alias("_sign"), *own))
+    # Both sides come from one row, so that payments are only shuffled once to drop their copies.
+    both = F.array(*(F.struct(F.col(c).alias("wallet_id"), F.lit(sign).alias("_sign")) for c, sign in (("sender_wallet_id", -1), ("receiver_wallet_id", 1))))
+    sides = (pays.select(F.explode(both).alias("_side"), *own).select("_side.*", *own)
              .join(wallets.select("wallet_id", F.col("currency").alias("_held_in")), "wallet_id"))
     alike = F.col("currency").eqNullSafe(F.col("_held_in"))
     columns = ["wallet_id", "_sign", "transaction_id", "transaction_date", "amount"]

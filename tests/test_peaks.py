@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from paysight.operators.peaks import busiest_hours, peaks_and_totals
 from paysight.plans import addresses, reference_sql, safeguarding
 from tests.sqlcheck import assert_same_rows
@@ -44,3 +46,17 @@ def test_peaks_and_totals_take_each_event_through_few_shuffles(spark):
     assert [tuple(r) for r in found.collect()] == [("a", 2, at, 2, 3, 3)]
     first_plan = found._jdf.queryExecution().executedPlan().toString().rpartition("Initial Plan")[2]
     assert first_plan.count("Exchange hashpartitioning") == 3 and "Join" not in first_plan
+
+
+def test_both_wallets_of_a_payment_come_from_one_shuffle(spark):
+    day = dt.date(2024, 1, 2)
+    wallets = spark.createDataFrame([(1, "EUR"), (2, "EUR")], "wallet_id long, currency string")
+    tx = spark.createDataFrame([(k, 1, 2, dt.datetime(2024, 1, 2, 9), "EUR", 5, "Completed") for k in (7, 7, 8)],
+                               "transaction_id long, sender_wallet_id long, receiver_wallet_id long, transaction_date timestamp_ntz, "
+                               "currency string, amount int, transaction_status string").withColumn("amount", F.col("amount").cast("decimal(15,2)"))
+    rates = spark.createDataFrame([], "rate_id long, currency string, quoted_at timestamp_ntz, usd_rate decimal(18,8)")
+    moves = safeguarding.wallet_moves(wallets, tx, rates, day, day)
+    # Payments in the wallet's currency and in others are read apart, and the latter for two rates, each with its quotes.
+    assert moves._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(transaction_id") == 4
+    # The repeated payment counts once.
+    assert {tuple(r) for r in moves.collect()} == {(1, day, -10), (2, day, 10)}
