@@ -419,3 +419,15 @@ def test_index_of_a_shard_takes_little_memory():
     tracemalloc.stop()
     assert index.frequencies().sum() == len(index.docs)
     assert peak < 12 * texts.nbytes
+
+
+def test_index_file_holds_little_more_than_the_postings(scratch):
+    draw = random.Random(4)
+    texts = pa.array([" ".join(f"w{draw.randrange(9000)}" for _ in range(200)) for _ in range(2000)] + [None, ""])
+    rules = top_k_search.Rules()
+    index = top_k_search.ShardIndex.build(np.arange(2002), texts, 200.0, rules)
+    index.write(f"{scratch}/index")
+    assert os.path.getsize(f"{scratch}/index") < 8 * len(index.docs)
+    again = top_k_search.ShardIndex.read(f"{scratch}/index", rules.block)
+    for name, values in vars(index).items():
+        assert np.array_equal(values, getattr(again, name))
