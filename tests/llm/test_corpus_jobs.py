@@ -431,3 +431,14 @@ def test_index_file_holds_little_more_than_the_postings(scratch):
     again = top_k_search.ShardIndex.read(f"{scratch}/index", rules.block)
     for name, values in vars(index).items():
         assert np.array_equal(values, getattr(again, name))
+
+
+def test_quality_examples_are_held_once(spark):
+    draw = random.Random(9)
+    docs = table(spark, [prose(draw, 30) for _ in range(1000)])
+    labels = spark.createDataFrame([(k, k % 2) for k in range(1000)], "doc_id long, quality int")
+    tracemalloc.start()
+    model = quality.learn_quality(docs, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(model.labels) * len(model.weights)
